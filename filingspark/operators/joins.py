@@ -1,0 +1,38 @@
+"""Joins of large fact-like inputs with small dimension-like inputs.
+
+A dimension side is broadcast only after its row count is measured and found
+within a bound; above the bound the join stays a shuffle join, where adaptive
+execution splits skewed partitions (one registration or tax id can carry a
+large share of all lines). The count reads at most ``bound + 1`` rows per
+partition, so measuring a side that turns out to be large stays cheap.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROWS_CONF = "filingspark.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def broadcast_row_bound(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
+    return int(value) if value else DEFAULT_BROADCAST_ROWS
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (measured, not estimated)."""
+    bound = broadcast_row_bound(df) if max_rows is None else max_rows
+    return df.limit(bound + 1).count() <= bound
+
+
+def sized_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when its measured size is within the bound, else ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
+                   max_rows: int | None = None) -> DataFrame:
+    """Join ``facts`` to a dimension, broadcasting the dimension only when measured small."""
+    return facts.join(sized_broadcast(dimension, max_rows), on, how)
