@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filingspark.functions import clean_cnpj, is_valid_cnpj_clean, normalize_registration
+from filingspark.functions import (clean_cnpj, is_valid_cnpj_clean, normalize_registration,
+                                   reference_date)
+from filingspark.operators.graph import connected_components
 from filingspark.sources import tables
 
 
@@ -64,6 +66,134 @@ def registry_conflicts(registry: DataFrame) -> DataFrame:
     return by_reg.unionByName(by_cnpj)
 
 
+def operator_entity_groups(registry: DataFrame) -> DataFrame:
+    """Registrations grouped by shared tax-id roots (first 8 digits), taken transitively.
+
+    Registrations and roots are the two kinds of node of one graph; a root
+    links every registration listed with it. Node ids are prefixed by kind so
+    the smallest node of a component is always a registration.
+    """
+    reg = registry.select(normalize_registration("registro_operadora").alias("registro"),
+                          clean_cnpj("cnpj").alias("c")).filter(F.col("registro").isNotNull())
+    reg_node = F.concat(F.lit("0|"), F.col("registro"))
+    edges = (reg.filter(F.col("c").rlike(r"\A[0-9]{14}\z"))
+             .select(reg_node.alias("a"), F.concat(F.lit("1|"), F.substring("c", 1, 8)).alias("b"))
+             .distinct())
+    nodes = reg.select(reg_node.alias("node")).distinct()
+    comps = (connected_components(edges, nodes)
+             .filter(F.col("node").startswith("0|"))
+             .select(F.substring("node", 3, 1 << 30).alias("registro"),
+                     F.substring("component", 3, 1 << 30).alias("grupo")))
+    sizes = comps.groupBy("grupo").agg(F.count(F.lit(1)).alias("n_registros"))
+    return comps.join(sizes, "grupo").select("registro", "grupo", "n_registros")
+
+
+HISTORY_ATTRIBUTES = ["cnpj", "razao_social", "nome_fantasia", "modalidade", "cidade", "uf"]
+
+
+def operator_history(registry: DataFrame) -> DataFrame:
+    """Dated attribute versions per registration (type-2 history).
+
+    Every registry row is an observation of its registration's attributes on
+    its registration date. Consecutive observations with equal attributes
+    form one version; a version is valid from its first date until the next
+    version starts, and the last version is current. Rows without a readable
+    date come first.
+    """
+    obs = registry.select(normalize_registration("registro_operadora").alias("registro"),
+                          reference_date("data_registro_ans").alias("data"),
+                          clean_cnpj("cnpj").alias("cnpj"),
+                          *[c for c in HISTORY_ATTRIBUTES if c != "cnpj"]).filter(
+        F.col("registro").isNotNull()).distinct()
+    order = [F.col("data").asc_nulls_first()] + [F.col(c).asc_nulls_first() for c in HISTORY_ATTRIBUTES]
+    v = Window.partitionBy("registro").orderBy(*order)
+    attrs = F.struct(*HISTORY_ATTRIBUTES)
+    previous = F.lag(attrs).over(v)
+    starts = obs.withColumn("_new", previous.isNull() | ~previous.eqNullSafe(attrs)).filter("_new")
+    return starts.select(
+        "registro", *HISTORY_ATTRIBUTES,
+        F.col("data").alias("valido_de"),
+        F.lead("data").over(v).alias("valido_ate"),
+        F.row_number().over(v).cast("int").alias("versao"),
+        F.lead(F.lit(1)).over(v).isNull().alias("atual"))
+
+
+def apply_snapshot(history: DataFrame, snapshot: DataFrame, as_of, key: str,
+                   attributes: list[str]) -> DataFrame:
+    """Merge a new snapshot into a type-2 history as of date ``as_of``.
+
+    Current versions whose attributes changed are closed at ``as_of`` and a
+    new current version is opened; new keys get a first version; keys absent
+    from the snapshot keep their current version open.
+    """
+    day = F.lit(as_of).cast("date")
+    current = history.filter("atual")
+    snap = snapshot.select(key, *attributes)
+    cmp = F.lit(True)
+    for c in attributes:
+        cmp = cmp & current[c].eqNullSafe(snap[c])
+    keys_changed = (current.join(snap, key).filter(~cmp).select(key))
+    closed = (current.join(keys_changed, key, "left_semi")
+              .withColumn("valido_ate", day).withColumn("atual", F.lit(False)))
+    kept_current = current.join(keys_changed, key, "left_anti")
+    past = history.filter(~F.col("atual"))
+    last_version = history.groupBy(key).agg(F.max("versao").alias("_v"))
+    new_keys = snap.join(current.select(key), key, "left_anti")
+    opened = (snap.join(keys_changed, key, "left_semi").unionByName(new_keys)
+              .join(last_version, key, "left")
+              .select(key, *attributes, day.alias("valido_de"), F.lit(None).cast("date").alias("valido_ate"),
+                      (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int").alias("versao"),
+                      F.lit(True).alias("atual")))
+    cols = history.columns
+    return (past.select(*cols).unionByName(closed.select(*cols))
+            .unionByName(kept_current.select(*cols)).unionByName(opened.select(*cols)))
+
+
+def upsert_operator_dimension(dimension: DataFrame, registry: DataFrame) -> DataFrame:
+    """Merge the registry's loadable operators into the dimension, with the action taken.
+
+    A tax id in the snapshot replaces its dimension rows (``updated``, or
+    ``unchanged`` when they already equal it); a new tax id is ``inserted``;
+    dimension rows whose tax id the snapshot lacks stay as they are.
+    """
+    from filingspark.plans.warehouse import OPERATOR_COLUMNS, build_operator_dimension
+
+    snap = build_operator_dimension(registry)
+    attrs = [c for c in OPERATOR_COLUMNS if c != "cnpj"]
+    cur = dimension.select(*OPERATOR_COLUMNS)
+    cmp = F.lit(True)
+    for c in attrs:
+        cmp = cmp & cur[c].eqNullSafe(snap[c])
+    per = (cur.join(snap, "cnpj")
+           .groupBy("cnpj").agg(F.count(F.lit(1)).alias("n"), F.count_if(cmp).alias("same")))
+    acao = (F.when(F.col("n").isNull(), "inserted")
+            .when(F.col("n") == F.col("same"), "unchanged").otherwise("updated"))
+    merged = snap.join(per, "cnpj", "left").select(*OPERATOR_COLUMNS, acao.alias("acao"))
+    untouched = (cur.join(snap.select("cnpj"), "cnpj", "left_anti")
+                 .select(*OPERATOR_COLUMNS, F.lit("unchanged").alias("acao")))
+    return merged.unionByName(untouched)
+
+
+def operator_entity_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operator_entity_groups(tables.operator_registry(spark, data_dir))
+
+
+def operator_history_scd2_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return operator_history(tables.operator_registry(spark, data_dir))
+
+
+def upsert_operator_dimension_job(spark: SparkSession, data_dir: str,
+                                  out_dir: str | None = None) -> DataFrame:
+    """Write the merged dimension as a new table version and return it."""
+    from filingspark.session import run_dir
+
+    out = out_dir or run_dir(spark, "operator_dimension_upsert")
+    merged = upsert_operator_dimension(tables.plan_operators(spark, data_dir),
+                                       tables.operator_registry(spark, data_dir))
+    merged.write.mode("errorifexists").parquet(f"{out}/operators")
+    return spark.read.parquet(f"{out}/operators")
+
+
 def cnpj_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return cnpj_validation(tables.operator_registry(spark, data_dir))
 
