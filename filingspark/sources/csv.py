@@ -88,3 +88,37 @@ def strip_text_columns(df: DataFrame) -> DataFrame:
     """Strip Unicode whitespace from every text column."""
     return df.select(*[strip_space(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
                        else F.col(f.name) for f in df.schema.fields])
+
+
+# Registry report columns the jobs use; the key column has had two names.
+REGISTRY_KEYS = ("REGISTRO_OPERADORA", "REGISTRO_ANS")
+REGISTRY_ATTRIBUTES = ("CNPJ", "RAZAO_SOCIAL", "NOME_FANTASIA", "MODALIDADE", "UF")
+
+
+def project_registry(df: DataFrame) -> DataFrame:
+    """Registry report (upper-case headers) in the registry table's layout.
+
+    The key is ``REGISTRO_OPERADORA`` when present, else ``REGISTRO_ANS``;
+    the choice is made once from the schema. A missing trade name is NULL.
+    """
+    up = normalize_headers(df)
+    names = set(up.columns)
+    key = next((k for k in REGISTRY_KEYS if k in names), None)
+    if key is None:
+        raise ValueError(f"registry has none of the key columns {REGISTRY_KEYS}")
+    cols = [F.col(key).alias("registro_operadora")]
+    for c in REGISTRY_ATTRIBUTES:
+        cols.append(F.col(c).alias(c.lower()) if c in names
+                    else F.lit(None).cast("string").alias(c.lower()))
+    return up.select(*cols)
+
+
+def consolidated_as_ledger(df: DataFrame) -> DataFrame:
+    """Consolidated ledger (``REG_ANS, DESCRICAO, VL_SALDO_FINAL, Trimestre, Ano``) as ledger lines.
+
+    The archive name is rebuilt from the quarter and year labels, so the
+    ledger jobs can run on a consolidated export as well as on landed lines.
+    """
+    return df.select(F.col("REG_ANS").alias("reg_ans"), F.col("DESCRICAO").alias("descricao"),
+                     F.col("VL_SALDO_FINAL").alias("vl_saldo_final"),
+                     F.concat(F.col("Trimestre"), F.col("Ano"), F.lit(".zip")).alias("archive_name"))
