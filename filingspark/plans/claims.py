@@ -367,3 +367,88 @@ LATEST_QUARTERS_EXPENSE_SUMMARY_SQL = EXPENSE_SUMMARY_SQL.replace(
     SELECT archive_name FROM (SELECT DISTINCT archive_name FROM account_lines
       WHERE regexp_full_match(archive_name, '[1-4]T[0-9]{4}\\.zip'))
     ORDER BY substr(archive_name, 3, 4) DESC, archive_name DESC LIMIT 3) AND""")
+
+_REG = sql.norm_reg("reg_ans")
+_AMOUNT = sql.amount("vl_saldo_final")
+_CLAIMS = sql.claims("descricao")
+_REG_KEY = sql.norm_reg("registro_operadora")
+
+FILTER_CLAIMS_SQL = f"""
+SELECT member_name, line_no, reg_ans AS REG_ANS, descricao AS DESCRICAO,
+       vl_saldo_final AS VL_SALDO_FINAL, substr(archive_name, 1, 2) AS Trimestre,
+       substr(archive_name, 3, 4) AS Ano
+FROM account_lines WHERE {_CLAIMS}
+"""
+
+ENRICH_WITH_REGISTRY_SQL = f"""
+WITH l AS (
+  SELECT member_name, line_no, reg_ans, archive_name, {_AMOUNT} AS valor, {_REG} AS registro
+  FROM account_lines WHERE {_CLAIMS}
+), r AS (SELECT *, {_REG_KEY} AS registro FROM operator_registry)
+SELECT l.member_name, l.line_no, l.reg_ans AS REG_ANS, substr(l.archive_name, 1, 2) AS Trimestre,
+       substr(l.archive_name, 3, 4) AS Ano, l.valor, r.cnpj AS CNPJ, r.razao_social AS RAZAO_SOCIAL,
+       r.modalidade AS MODALIDADE, r.uf AS UF,
+       CASE WHEN r.cnpj IS NULL THEN false ELSE {sql.valid_cnpj('r.cnpj')} END AS CNPJ_VALIDO
+FROM l LEFT JOIN r ON r.registro = l.registro
+"""
+
+_POSITIVE_LINES = f"""
+  SELECT {_REG} AS registro, {_AMOUNT} AS valor, archive_name FROM account_lines WHERE {_CLAIMS}
+"""
+
+CNPJ_EXPENSE_SUMMARY_SQL = f"""
+WITH l AS ({_POSITIVE_LINES}),
+j AS (
+  SELECT {sql.clean_cnpj('r.cnpj')} AS cnpj, l.valor
+  FROM l JOIN operator_registry r ON {sql.norm_reg('r.registro_operadora')} = l.registro
+  WHERE r.razao_social IS NOT NULL AND l.valor > 0
+),
+names AS (
+  SELECT cnpj, razao_social FROM (
+    SELECT {sql.clean_cnpj('cnpj')} AS cnpj, razao_social, count(*) AS n,
+           row_number() OVER (PARTITION BY {sql.clean_cnpj('cnpj')} ORDER BY count(*) DESC,
+                              razao_social) AS k
+    FROM operator_registry WHERE razao_social IS NOT NULL GROUP BY 1, 2) WHERE k = 1
+)
+SELECT j.cnpj, n.razao_social, sum(j.valor) AS total, count(*) AS n_linhas,
+       sum(j.valor)::DOUBLE / count(*) AS media, {sql.valid_cnpj('j.cnpj')} AS cnpj_valido
+FROM j LEFT JOIN names n ON n.cnpj = j.cnpj
+WHERE j.cnpj IS NOT NULL AND j.cnpj <> ''
+GROUP BY j.cnpj, n.razao_social
+"""
+
+INVALID_CNPJ_EXPENSES_SQL = f"""
+WITH l AS ({_POSITIVE_LINES})
+SELECT r.cnpj AS CNPJ, count(*) AS n_linhas, sum(l.valor) AS total,
+       list_sort(list(DISTINCT l.registro)) AS registros
+FROM l JOIN operator_registry r ON {sql.norm_reg('r.registro_operadora')} = l.registro
+WHERE r.razao_social IS NOT NULL AND l.valor > 0
+  AND NOT (CASE WHEN r.cnpj IS NULL THEN false ELSE {sql.valid_cnpj('r.cnpj')} END)
+GROUP BY r.cnpj
+"""
+
+MODALITY_CLAIMS_SUMMARY_SQL = f"""
+WITH l AS ({_POSITIVE_LINES})
+SELECT r.modalidade AS MODALIDADE, substr(l.archive_name, 3, 4) AS Ano, sum(l.valor) AS total,
+       count(DISTINCT r.cnpj) AS n_operadoras,
+       CASE WHEN count(DISTINCT r.cnpj) > 0 THEN sum(l.valor)::DOUBLE / count(DISTINCT r.cnpj) END
+         AS media_por_operadora
+FROM l JOIN operator_registry r ON {sql.norm_reg('r.registro_operadora')} = l.registro
+WHERE r.razao_social IS NOT NULL AND l.valor > 0
+GROUP BY 1, 2
+"""
+
+UNMATCHED_REGISTRATIONS_SQL = f"""
+WITH l AS ({_POSITIVE_LINES})
+SELECT registro, count(*) AS n_linhas, sum(valor) AS total FROM l
+WHERE registro IS NOT NULL
+  AND registro NOT IN (SELECT {_REG_KEY} FROM operator_registry WHERE {_REG_KEY} IS NOT NULL)
+GROUP BY registro
+"""
+
+REGISTRY_WITHOUT_FILINGS_SQL = f"""
+SELECT {_REG_KEY} AS registro, count(*) AS n_cadastro FROM operator_registry
+WHERE {_REG_KEY} IS NOT NULL
+  AND {_REG_KEY} NOT IN (SELECT {_REG} FROM account_lines WHERE {_CLAIMS} AND {_REG} IS NOT NULL)
+GROUP BY 1
+"""

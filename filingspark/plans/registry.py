@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from filingspark.functions import (clean_cnpj, is_valid_cnpj_clean, normalize_registration,
                                    reference_date)
 from filingspark.operators.graph import connected_components
+from filingspark.plans import sql_text as sql
 from filingspark.sources import tables
 
 
@@ -209,3 +210,53 @@ def prevalent_legal_name_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registry_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_conflicts(tables.operator_registry(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference statements (DuckDB, tables registered as views)
+# ---------------------------------------------------------------------------
+
+_CLEAN = sql.clean_cnpj("cnpj")
+_REG_KEY = sql.norm_reg("registro_operadora")
+
+CNPJ_VALIDATION_SQL = f"""
+SELECT cnpj, {_CLEAN} AS cnpj_limpo,
+       CASE WHEN cnpj IS NULL THEN false ELSE {sql.valid_cnpj('cnpj')} END AS cnpj_valido
+FROM (SELECT DISTINCT cnpj FROM operator_registry)
+"""
+
+NORMALIZE_REGISTRATIONS_SQL = f"""
+WITH raw AS (
+  SELECT reg_ans AS raw, true AS l, false AS c FROM account_lines WHERE reg_ans IS NOT NULL
+  UNION ALL
+  SELECT registro_operadora, false, true FROM operator_registry WHERE registro_operadora IS NOT NULL
+)
+SELECT raw, {sql.norm_reg('raw')} AS normalized, bool_or(l) AS em_ledger, bool_or(c) AS em_cadastro
+FROM raw GROUP BY raw
+"""
+
+PREVALENT_LEGAL_NAME_SQL = f"""
+WITH c AS (SELECT {_CLEAN} AS cnpj, razao_social FROM operator_registry WHERE {_CLEAN} IS NOT NULL),
+ranked AS (
+  SELECT cnpj, razao_social,
+         row_number() OVER (PARTITION BY cnpj ORDER BY count(*) DESC, razao_social) AS k
+  FROM c WHERE razao_social IS NOT NULL GROUP BY cnpj, razao_social
+)
+SELECT c.cnpj, any_value(r.razao_social) AS razao_social, count(DISTINCT c.razao_social) AS n_nomes
+FROM c LEFT JOIN ranked r ON r.cnpj = c.cnpj AND r.k = 1
+GROUP BY c.cnpj
+"""
+
+REGISTRY_CONFLICTS_SQL = f"""
+WITH b AS (
+  SELECT {_REG_KEY} AS registro, {_CLEAN} AS cnpj_limpo, razao_social, modalidade, uf
+  FROM operator_registry
+)
+SELECT 'registro' AS kind, registro AS chave, count(*) AS n_linhas,
+       count(DISTINCT (cnpj_limpo, razao_social, modalidade, uf)) AS n_variantes
+FROM b WHERE registro IS NOT NULL GROUP BY registro HAVING count(*) > 1
+UNION ALL
+SELECT 'cnpj', cnpj_limpo, count(*), count(DISTINCT (cnpj_limpo, razao_social, modalidade, uf))
+FROM b WHERE cnpj_limpo IS NOT NULL GROUP BY cnpj_limpo
+HAVING count(DISTINCT (cnpj_limpo, razao_social, modalidade, uf)) > 1
+"""
