@@ -122,6 +122,9 @@ def fetch_urls(manifest: DataFrame, partitions: int | None = None, timeout: floa
     content or the last error. Urls are hash-partitioned so archives spread
     over tasks; each archive is held in memory by its task.
     """
+    from filingspark.session import ship_package
+
+    ship_package(manifest.sparkSession)
     parts = partitions or manifest.sparkSession.sparkContext.defaultParallelism
     urls = manifest.select("url").filter(F.col("url").isNotNull()).distinct()
     return urls.repartition(parts, "url").mapInArrow(_fetch_batches(timeout, attempts), FETCH_SCHEMA)

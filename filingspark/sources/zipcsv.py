@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 
-from filingspark.session import local_path
+from filingspark.session import local_path, ship_package
 from filingspark.sources.csv import plain_numbers
 
 BOM = "\ufeff".encode("utf-8")
@@ -100,6 +100,7 @@ def write_zip_csv(df: DataFrame, path: str, member: str) -> None:
     target = local_path(path)
     if os.path.isdir(target) and any(n.endswith(".zip") for n in os.listdir(target)):
         raise FileExistsError(f"{path} already holds archives")
+    ship_package(df.sparkSession)
     df.sparkSession.dataSource.register(ZipCsvDataSource)
     (plain_numbers(df).write.format(FORMAT_NAME)
      .option("path", path).option("member", member).mode("append").save())
