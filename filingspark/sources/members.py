@@ -25,8 +25,9 @@ MEMBER_ENCODING = "ISO-8859-1"
 MEMBER_FIELDS = ["DATA", "REG_ANS", "CD_CONTA_CONTABIL", "DESCRICAO",
                  "VL_SALDO_INICIAL", "VL_SALDO_FINAL"]
 LINE_BREAK = r"\r?\n"
-# A ';' followed by an even number of quotes up to the end of the line lies outside quotes.
-FIELD_SEPARATOR = r';(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A ';' followed by an even number of quotes up to the end of the line lies outside quotes
+# (possessive quantifiers: the lookahead never backtracks).
+FIELD_SEPARATOR = r';(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 QUOTED = r'(?s)\A".*"\z'
 
 
@@ -43,7 +44,10 @@ def unquote(field: Column | str) -> Column:
 
 
 def split_fields(line: Column | str) -> Column:
-    return F.split(col_of(line), FIELD_SEPARATOR, -1)
+    """Fields of one line; only lines holding a quote pay for the quote-aware split."""
+    text = col_of(line)
+    return F.when(text.contains('"'), F.split(text, FIELD_SEPARATOR, -1)) \
+        .otherwise(F.split(text, ";", -1))
 
 
 def header_names(header_line: Column | str) -> Column:

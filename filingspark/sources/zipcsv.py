@@ -1,10 +1,11 @@
 """ZIP sink: ``;`` CSV with a byte-order mark, packed in one DEFLATE archive per partition.
 
-Spark has no ZIP codec, so this is a Python data source writer. Each task
-streams its partition as Arrow batches into ``part-NNNNN.zip`` under the
-target folder (first under a hidden temporary name); the driver's commit
-renames the parts of successful tasks, and an abort removes only the
-temporary files this write made. No data passes through the driver.
+Spark has no ZIP codec, so each task streams its partition as Arrow batches
+into ``part-NNNNN.zip`` under the target folder, first under a hidden
+temporary name. Tasks return one small row per archive (temporary name,
+final name, rows); the driver renames the archives of the successful
+attempts, so a retried or speculative attempt never leaves a visible
+duplicate. No data rows pass through the driver.
 
 The target must be a folder that executors can open with Python file APIs
 (a local folder in local mode, a mounted shared file system on a cluster).
@@ -12,20 +13,18 @@ The target must be a folder that executors can open with Python file APIs
 
 from __future__ import annotations
 
-import io
 import os
-import uuid
-import zipfile
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
+from pyspark.sql import types as T
 
 from filingspark.session import local_path, ship_package
 from filingspark.sources.csv import plain_numbers
 
 BOM = "\ufeff".encode("utf-8")
-FORMAT_NAME = "filingspark_zipcsv"
+PARTS_SCHEMA = T.StructType([T.StructField("temporary", T.StringType()),
+                             T.StructField("final", T.StringType()),
+                             T.StructField("rows", T.LongType())])
 
 
 def _quote(text: str) -> str:
@@ -34,73 +33,53 @@ def _quote(text: str) -> str:
     return text
 
 
-@dataclass
-class ZipPart(WriterCommitMessage):
-    temporary: str
-    final: str
-    rows: int
+def _archive_writer(folder: str, member: str, columns: list[str]):
+    def write(batches):
+        import io
+        import uuid
+        import zipfile
 
-
-class ZipCsvWriter(DataSourceArrowWriter):
-    def __init__(self, options: dict, schema):
-        self.folder = local_path(options["path"])
-        self.member = options.get("member", "data.csv")
-        self.columns = [f.name for f in schema.fields]
-
-    def write(self, iterator):
+        import pyarrow as pa
         import pyarrow.csv as pacsv
         from pyspark import TaskContext
 
         ctx = TaskContext.get()
         part = ctx.partitionId() if ctx else 0
-        os.makedirs(self.folder, exist_ok=True)
-        final = os.path.join(self.folder, f"part-{part:05d}.zip")
-        temporary = os.path.join(self.folder, f"_tmp-{part:05d}-{uuid.uuid4().hex}.zip")
+        os.makedirs(folder, exist_ok=True)
+        final = os.path.join(folder, f"part-{part:05d}.zip")
+        temporary = os.path.join(folder, f"_tmp-{part:05d}-{uuid.uuid4().hex}.zip")
         options = pacsv.WriteOptions(include_header=False, delimiter=";", quoting_style="needed")
         rows = 0
         with zipfile.ZipFile(temporary, "w", zipfile.ZIP_DEFLATED, allowZip64=True) as archive:
-            with archive.open(self.member, "w", force_zip64=True) as out:
+            with archive.open(member, "w", force_zip64=True) as out:
                 out.write(BOM)
-                out.write((";".join(_quote(c) for c in self.columns) + "\r\n").encode("utf-8"))
-                for batch in iterator:
+                out.write((";".join(_quote(c) for c in columns) + "\r\n").encode("utf-8"))
+                for batch in batches:
                     if batch.num_rows == 0:
                         continue
                     buf = io.BytesIO()
                     pacsv.write_csv(batch, buf, write_options=options)
                     out.write(buf.getvalue())
                     rows += batch.num_rows
-        return ZipPart(temporary=temporary, final=final, rows=rows)
-
-    def commit(self, messages):
-        for m in messages:
-            if m is not None:
-                os.replace(m.temporary, m.final)
-
-    def abort(self, messages):
-        for m in messages:
-            if m is not None and os.path.exists(m.temporary):
-                os.remove(m.temporary)
-
-
-class ZipCsvDataSource(DataSource):
-    @classmethod
-    def name(cls):
-        return FORMAT_NAME
-
-    def writer(self, schema, overwrite):
-        return ZipCsvWriter(self.options, schema)
+        schema = pa.schema([("temporary", pa.string()), ("final", pa.string()), ("rows", pa.int64())])
+        yield pa.RecordBatch.from_pylist(
+            [{"temporary": temporary, "final": final, "rows": rows}], schema=schema)
+    return write
 
 
-def write_zip_csv(df: DataFrame, path: str, member: str) -> None:
+def write_zip_csv(df: DataFrame, path: str, member: str) -> int:
     """Write ``df`` as ZIP archives of ``;`` UTF-8 CSV with a byte-order mark.
 
     ``path`` must be a new or empty folder; each partition becomes
-    ``part-NNNNN.zip`` holding one CSV member named ``member``.
+    ``part-NNNNN.zip`` holding one CSV member named ``member``. Returns the
+    number of rows written.
     """
     target = local_path(path)
     if os.path.isdir(target) and any(n.endswith(".zip") for n in os.listdir(target)):
         raise FileExistsError(f"{path} already holds archives")
     ship_package(df.sparkSession)
-    df.sparkSession.dataSource.register(ZipCsvDataSource)
-    (plain_numbers(df).write.format(FORMAT_NAME)
-     .option("path", path).option("member", member).mode("append").save())
+    out = plain_numbers(df)
+    parts = out.mapInArrow(_archive_writer(target, member, out.columns), PARTS_SCHEMA).collect()
+    for p in parts:
+        os.replace(p.temporary, p.final)
+    return sum(p.rows for p in parts)
