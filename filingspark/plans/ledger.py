@@ -101,8 +101,16 @@ def duplicate_account_lines(ledger: DataFrame) -> DataFrame:
 
 
 def dedupe_account_lines(ledger: DataFrame) -> DataFrame:
-    """The ledger with exact repeated lines removed (NULL equal to NULL)."""
-    return ledger.select(*LEDGER_COLUMNS).distinct()
+    """The ledger with exact repeated lines removed (NULL equal to NULL).
+
+    Copies are equal in every column, so they share archive, member and line.
+    Range-partitioning on those three keys puts copies in one partition and
+    already satisfies the distribution the distinct needs, so there is one
+    shuffle; sampling splits a large archive over several partitions, and
+    each partition holds a contiguous run of archives for the write.
+    """
+    keys = ["archive_name", "member_name", "line_no"]
+    return ledger.select(*LEDGER_COLUMNS).repartitionByRange(*keys).distinct()
 
 
 def restated_lines(ledger: DataFrame) -> DataFrame:
