@@ -255,3 +255,26 @@ def test_fetch_records_content_and_errors(spark, scratch_dir):
     assert got["file://" + path].error is None
     assert got["file:///nonexistent/x.zip"].content is None
     assert got["file:///nonexistent/x.zip"].error
+
+
+def test_prevalent_name_ties_go_to_the_smallest(spark):
+    from filingspark.plans import registry
+    rows = [("1", "11.222.333/0001-81", "b"), ("2", "11222333000181", "a"),
+            ("3", "11222333000181 ", None), ("4", "11222333000181", None)]
+    reg = spark.createDataFrame(rows, "registro_operadora string, cnpj string, razao_social string")
+    got = [tuple(r) for r in registry.prevalent_legal_name(reg).collect()]
+    assert got == [("11222333000181", "a", 2)]
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from filingspark.sources import tables
+    ledger, registry_ = tables.account_lines(spark, sf001), tables.operator_registry(spark, sf001)
+    base = sorted(map(tuple, claims.expense_summary(ledger, registry_).collect()))
+    for parts in (1, 7, 31):
+        again = claims.expense_summary(ledger.repartition(parts), registry_.repartition(parts))
+        got = sorted(map(tuple, again.collect()))
+        assert [r[:6] for r in got] == [r[:6] for r in base]
+        for g, b in zip(got, base):
+            assert abs(g[6] - b[6]) <= 1e-9 * max(1.0, abs(b[6]))
+            assert (g[7] is None) == (b[7] is None)
+            assert g[7] is None or abs(g[7] - b[7]) <= 1e-6 * max(1.0, abs(b[7]))
