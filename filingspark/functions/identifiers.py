@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filingspark.functions.text import FLOAT_TAIL, col_of, strip_space
+from filingspark.functions.text import col_of, strip_space
+
+# A float-read identifier ends in this text, e.g. '123.0'.
+FLOAT_SUFFIX = ".0"
 
 CNPJ_DIGITS = 14
 CNPJ_SHAPE = r"\A[0-9]{14}\z"
@@ -19,7 +22,9 @@ def normalize_registration(c: Column | str) -> Column:
     that order: ``' 123.0'`` becomes ``'123'`` but ``'123.0 '`` becomes
     ``'123.0'``. NULL stays NULL, so it never matches anything.
     """
-    return strip_space(F.regexp_replace(col_of(c).cast("string"), FLOAT_TAIL, ""))
+    text = col_of(c).cast("string")
+    without_tail = F.when(text.endswith(FLOAT_SUFFIX), text.substr(F.lit(1), F.length(text) - 2))
+    return strip_space(F.coalesce(without_tail, text))
 
 
 def clean_cnpj(c: Column | str) -> Column:

@@ -31,9 +31,21 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The Unicode White_Space characters (what Java's (?U)\s matches): tab, line feed, vertical
+# tab, form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = ("\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+               "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+               "\u2028\u2029\u202f\u205f\u3000")
+
+
 def strip_space(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace (``trim`` keeps tabs)."""
-    return F.regexp_replace(col_of(c), EDGE_SPACE, "")
+    """Remove leading and trailing Unicode whitespace (``trim`` keeps tabs).
+
+    ``btrim`` with the White_Space set does this without a regular expression.
+    """
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_claims(description: Column | str) -> Column:
