@@ -27,8 +27,8 @@ from filingspark.functions.amounts import INTEGER_TEXT, POINT_DECIMAL
 from filingspark.operators import checks
 from filingspark.operators.ids import assign_ids
 from filingspark.operators.joins import join_dimension
-from filingspark.plans.claims import (SUMMARY_KEYS, positive_claims, registration_stats,
-                                      registry_rows, summary_groups)
+from filingspark.plans.claims import (SUMMARY_KEYS, registration_stats, registry_rows,
+                                      summary_groups)
 from filingspark.plans import sql_text as sql
 from filingspark.sources import tables
 
@@ -72,18 +72,30 @@ def rejected_operators(registry: DataFrame) -> DataFrame:
 # Expense facts and summaries from the ledger
 # ---------------------------------------------------------------------------
 
-def expense_fact_rows(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Claims lines linked through their registration to every registry tax id, typed.
+def projected_claims(ledger: DataFrame) -> DataFrame:
+    """Claims lines narrowed to what the warehouse needs: key, amount, archive, member, line.
+
+    Both the fact table and the summary table are built from this one
+    projection, so a load reads the ledger (and its long descriptions) once.
+    """
+    return (ledger.filter(is_claims("descricao"))
+            .select(normalize_registration("reg_ans").alias("registro"),
+                    parse_amount("vl_saldo_final").alias("valor"),
+                    "archive_name", "member_name", "line_no"))
+
+
+def fact_rows_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
+    """Projected claims lines linked through their registration to every registry tax id.
 
     This join is per line, so it cannot be pre-aggregated; the registry is
     broadcast when measured small, otherwise adaptive execution splits the
     partitions of registrations that file many lines.
     """
-    lines = (ledger.filter(is_claims("descricao") & is_archive_name("archive_name"))
-             .select(normalize_registration("reg_ans").alias("registro"),
+    lines = (claims.filter(is_archive_name("archive_name") & F.col("registro").isNotNull())
+             .select("registro",
                      archive_year("archive_name").alias("ano"),
                      archive_quarter("archive_name").alias("trimestre"),
-                     parse_amount("vl_saldo_final").alias("valor_despesas"),
+                     F.col("valor").alias("valor_despesas"),
                      "member_name", "line_no"))
     reg = registry_rows(registry).select("registro", clean_cnpj("cnpj").alias("cnpj"))
     joined = join_dimension(lines, reg, "registro")
@@ -91,24 +103,28 @@ def expense_fact_rows(ledger: DataFrame, registry: DataFrame) -> DataFrame:
                          & F.col("valor_despesas").isNotNull())
 
 
+def expense_fact_rows(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Claims lines linked through their registration to every registry tax id, typed."""
+    return fact_rows_from_claims(projected_claims(ledger), registry)
+
+
+FACT_ORDER = ["ano", "trimestre", "cnpj", "member_name", "line_no", "valor_despesas"]
+
+
 def build_expense_facts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Fact rows with ids 1..n ordered by period, tax id, member, line and amount."""
-    rows = expense_fact_rows(ledger, registry)
-    order = ["ano", "trimestre", "cnpj", "member_name", "line_no", "valor_despesas"]
-    return assign_ids(rows, order).select(*FACT_COLUMNS)
-
+    return assign_ids(expense_fact_rows(ledger, registry), FACT_ORDER).select(*FACT_COLUMNS)
 
-def build_expense_aggregates(ledger: DataFrame, registry: DataFrame) -> DataFrame:
-    """Summary table rows: cleaned tax id, state, total and mean, ids by total descending.
 
-    Values beyond ``decimal(15,2)`` are NULL here and reported by the type check.
-    """
-    stats = registration_stats(positive_claims(ledger))
+def aggregates_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
+    """Summary table rows from projected claims lines (see :func:`build_expense_aggregates`)."""
+    positive = claims.filter(F.col("registro").isNotNull() & (F.col("valor") > 0))
+    stats = registration_stats(positive.select("registro", "valor"))
     joined = join_dimension(stats, summary_groups(registry), "registro")
     total = (F.col("s") * F.col("k"))
     per = joined.select(*SUMMARY_KEYS, total.alias("_total"),
-                        F.col("s").alias("_c"), F.col("n").alias("_n"))
-    per = per.withColumn("_c", (F.col("_c") * 100).cast("decimal(38,0)"))
+                        (F.col("s") * 100).cast("decimal(38,0)").alias("_c"), F.col("n").alias("_n"))
+    # Mean rounded half-up to cents on whole cents with integer division: exact.
     mean = (F.signum("_c") * F.expr("(2 * abs(_c) + _n) div (2 * _n)") / 100)
     shaped = per.select(*SUMMARY_KEYS,
                         F.col("_total").try_cast(MONEY).alias("total_despesas"),
@@ -120,6 +136,14 @@ def build_expense_aggregates(ledger: DataFrame, registry: DataFrame) -> DataFram
                            "total_despesas", "media_despesas")
 
 
+def build_expense_aggregates(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Summary table rows: cleaned tax id, state, total and mean, ids by total descending.
+
+    Values beyond ``decimal(15,2)`` are NULL here and reported by the type check.
+    """
+    return aggregates_from_claims(projected_claims(ledger), registry)
+
+
 # ---------------------------------------------------------------------------
 # Raw load files
 # ---------------------------------------------------------------------------
@@ -496,8 +520,10 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
 
     checkpoint_root(spark)
     dimension = build_operator_dimension(registry).checkpoint(eager=True)
-    facts = build_expense_facts(ledger, registry).checkpoint(eager=True)
-    aggregates = build_expense_aggregates(ledger, registry).checkpoint(eager=True)
+    claims = projected_claims(ledger).checkpoint(eager=True)
+    facts = assign_ids(fact_rows_from_claims(claims, registry), FACT_ORDER) \
+        .select(*FACT_COLUMNS).checkpoint(eager=True)
+    aggregates = aggregates_from_claims(claims, registry).checkpoint(eager=True)
     bad = warehouse_violations(dimension, facts, aggregates).checkpoint(eager=True)
     n_bad = bad.count()
     if n_bad and on_error == "fail":
