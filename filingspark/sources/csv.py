@@ -122,3 +122,19 @@ def consolidated_as_ledger(df: DataFrame) -> DataFrame:
     return df.select(F.col("REG_ANS").alias("reg_ans"), F.col("DESCRICAO").alias("descricao"),
                      F.col("VL_SALDO_FINAL").alias("vl_saldo_final"),
                      F.concat(F.col("Trimestre"), F.col("Ano"), F.lit(".zip")).alias("archive_name"))
+
+
+def union_by_name(frames: list[DataFrame], schema: T.StructType | None = None) -> DataFrame:
+    """UNION ALL of frames by column name; a column a frame lacks is NULL there.
+
+    With no frames, returns an empty frame with ``schema`` (required then).
+    """
+    if not frames:
+        if schema is None:
+            raise ValueError("an empty union needs a schema")
+        from pyspark.sql import SparkSession
+        return SparkSession.getActiveSession().createDataFrame([], schema)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -278,3 +278,30 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
             assert abs(g[6] - b[6]) <= 1e-9 * max(1.0, abs(b[6]))
             assert (g[7] is None) == (b[7] is None)
             assert g[7] is None or abs(g[7] - b[7]) <= 1e-6 * max(1.0, abs(b[7]))
+
+
+def test_archives_unpack_to_member_rows(spark, pages, scratch_dir):
+    from filingspark.sources import archives
+    folder = os.path.join(scratch_dir, "portal")
+    os.makedirs(folder)
+    for name in ("4T2024.zip", "1T2025.zip", "2T2025.zip"):
+        with zipfile.ZipFile(os.path.join(folder, name), "w", zipfile.ZIP_DEFLATED) as z:
+            for a, member, text in MEMBERS:
+                if a == name:
+                    z.writestr(member, text.encode("latin-1"))
+            z.writestr("sub/", b"")
+    files = archives.read_archives(spark, folder)
+    rows = {(r.archive_name, r.member_name): r for r in files.collect()}
+    assert sorted(rows) == sorted((a, m) for a, m, _ in MEMBERS)
+    assert rows[("2T2025.zip", "sub/d.csv")].content == MEMBERS[4][2].encode("latin-1")
+    ledger = consolidation.consolidate_expenses(pages, files)
+    assert ledger.count() == 11
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    a = spark.createDataFrame([("1", "x")], "REG_ANS string, DESCRICAO string")
+    b = spark.createDataFrame([("5,00", "2.0")], "VL_SALDO_FINAL string, REG_ANS string")
+    rows = sorted(tuple(r) for r in csvio.union_by_name([a, b]).collect())
+    assert rows == [("1", "x", None), ("2.0", None, "5,00")]
+    empty = csvio.union_by_name([], a.schema)
+    assert empty.count() == 0 and empty.columns == ["REG_ANS", "DESCRICAO"]
