@@ -44,6 +44,22 @@ def consolidate_expenses(pages: DataFrame, files: DataFrame, n: int = 3) -> Data
     return consolidate_members(chosen)
 
 
+def consolidate_from_portal(pages: DataFrame, n: int = 3, timeout: float = 60.0,
+                            attempts: int = 3) -> DataFrame:
+    """Consolidated claims ledger straight from the portal: fetch, unpack, read.
+
+    The newest ``n`` archive URLs are fetched in parallel tasks, unpacked
+    into member rows archive by archive, and read like stored members. An
+    archive that cannot be fetched contributes no rows; its error is in the
+    fetch result (see :func:`filingspark.plans.discovery.fetch_urls`).
+    """
+    from filingspark.plans.discovery import fetch_urls
+    from filingspark.sources.archives import unpack_archives
+
+    fetched = fetch_urls(latest_quarters(pages, n), timeout=timeout, attempts=attempts)
+    return consolidate_members(unpack_archives(fetched, location="url"))
+
+
 def scan_filing_members_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.scan_filing_members(tables.filing_files(spark, data_dir))
 

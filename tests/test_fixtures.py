@@ -305,3 +305,19 @@ def test_union_by_name_fills_missing_columns(spark):
     assert rows == [("1", "x", None), ("2.0", None, "5,00")]
     empty = csvio.union_by_name([], a.schema)
     assert empty.count() == 0 and empty.columns == ["REG_ANS", "DESCRICAO"]
+
+
+def test_consolidation_from_portal_urls(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "ledger") + "/"
+    for name in ("4T2024.zip", "1T2025.zip", "2T2025.zip", "3T2024.zip"):
+        year = os.path.join(root, name[2:6])
+        os.makedirs(year, exist_ok=True)
+        with zipfile.ZipFile(os.path.join(year, name), "w", zipfile.ZIP_DEFLATED) as z:
+            for a, member, text in MEMBERS:
+                if a == name:
+                    z.writestr(member, text.encode("latin-1"))
+    base = "file://" + root
+    local_pages = spark.createDataFrame([(base, ROOT_HTML), (base + "2025/", Y2025_HTML),
+                                         (base + "2024/", Y2024_HTML)], "url string, html string")
+    ledger = consolidation.consolidate_from_portal(local_pages, attempts=1)
+    assert ledger.count() == 11
