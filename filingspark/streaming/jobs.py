@@ -62,8 +62,11 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
     """Append new distinct ledger lines to ``target``; return the ledger table.
 
     Each micro-batch is deduplicated, then anti-joined (NULL-safe, all ten
-    columns) with the committed lines of the archives it touches; the table
-    is partitioned by archive, so that join reads only those archives.
+    columns) with the committed lines of the archives and members it touches.
+    The table is partitioned by archive and each batch is written sorted by
+    member and line, so the filter on the batch's archives prunes partitions
+    and the filter on its members lets the Parquet reader skip row groups.
+    Only the batch's distinct (archive, member) names reach the driver.
     """
     table = CommittedBatches(spark, target)
     schema = spark.read.parquet(source).select(*LEDGER_COLUMNS).schema
@@ -75,10 +78,15 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*LEDGER_COLUMNS).distinct()
-        archives = [r.archive_name for r in fresh.select("archive_name").distinct().collect()]
-        seen = existing().filter(F.col("archive_name").isin(archives))
+        touched = fresh.select("archive_name", "member_name").distinct().collect()
+        archives = sorted({r.archive_name for r in touched})
+        member_names = sorted({r.member_name for r in touched})
+        seen = existing().filter(F.col("archive_name").isin(archives)
+                                 & F.col("member_name").isin(member_names))
         cond = [fresh[c].eqNullSafe(seen[c]) for c in LEDGER_COLUMNS]
-        new = fresh.join(seen, cond, "left_anti")
+        keys = ["archive_name", "member_name", "line_no"]
+        new = (fresh.join(seen, cond, "left_anti")
+               .repartitionByRange(*keys).sortWithinPartitions(*keys))
         table.write(batch_id, {"lines": new}, {"lines": ["archive_name"]})
 
     query = (read_stream(spark, source, max_files, schema).writeStream
