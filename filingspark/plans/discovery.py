@@ -169,3 +169,24 @@ SELECT right(page_url, 5) AS year_dir, archive_name, page_url || archive_name AS
        substr(archive_name, 1, 2) AS trimestre, substr(archive_name, 3, 4) AS ano
 FROM n
 """
+
+LATEST_QUARTERS_SQL = f"""
+WITH b AS (SELECT url, html FROM listing_pages ORDER BY length(url) LIMIT 1),
+h AS (
+  SELECT url, unnest(regexp_extract_all({_VISIBLE},
+    '(?i)<a\\s(?:[^>]*?\\s)?href\\s*=\\s*["'']?([^"''\\s>]+)', 1)) AS href FROM b
+),
+y AS (SELECT DISTINCT url || href AS page_url FROM h WHERE regexp_full_match(href, '[0-9]{{4}}/')),
+n AS (
+  SELECT DISTINCT url AS page_url,
+         unnest(regexp_extract_all(html, '([1-4]T[0-9]{{4}}\\.zip)', 1)) AS archive_name
+  FROM listing_pages WHERE regexp_matches(url, '[0-9]{{4}}/$')
+),
+j AS (
+  SELECT right(page_url, 5) AS year_dir, archive_name, page_url || archive_name AS url
+  FROM n WHERE page_url IN (SELECT page_url FROM y)
+)
+SELECT (row_number() OVER (ORDER BY year_dir DESC, archive_name DESC))::INT AS rank, archive_name,
+       url, substr(archive_name, 1, 2) AS trimestre, substr(archive_name, 3, 4) AS ano
+FROM j ORDER BY rank LIMIT 3
+"""
