@@ -10,14 +10,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Regular expressions (Java syntax) used across the jobs:
-#   EDGE_SPACE    leading or trailing Unicode whitespace, tabs and no-break spaces included
-#   FLOAT_TAIL    one ".0" at the very end of a text, left behind when a number was read as a float
 #   YEAR_DIR      a listing href that is exactly four digits and a slash
 #   ARCHIVE       a quarterly archive name: quarter 1-4, "T", four-digit year, ".zip" (case-sensitive)
 #   ARCHIVE_NAME  the same name as a whole text
 #   HREF          the href value of an anchor tag, quoted with ", ' or not at all
-EDGE_SPACE = r"(?U)\A\s+|\s+\z"
-FLOAT_TAIL = r"\.0\z"
 YEAR_DIR = r"\A[0-9]{4}/\z"
 ARCHIVE = r"([1-4]T[0-9]{4}\.zip)"
 ARCHIVE_NAME = r"\A[1-4]T[0-9]{4}\.zip\z"
