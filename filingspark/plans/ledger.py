@@ -140,6 +140,36 @@ def approx_distinct_registrations(ledger: DataFrame, lg_config_k: int = 14) -> D
                  .alias("n_registros_aprox")))
 
 
+
+# Chart-of-accounts codes of the loss ratio: net claims incurred and earned premiums.
+NET_CLAIMS_ACCOUNT = "41"
+EARNED_PREMIUMS_ACCOUNT = "31"
+
+
+def loss_ratio_by_operator(ledger: DataFrame) -> DataFrame:
+    """Claims over premiums per archive quarter and registration (the loss ratio).
+
+    Uses the two top-level accounts only, because the chart lists parent and
+    child accounts side by side and summing every level would count amounts
+    twice. Repeated copies of a line (same member and line number) count once.
+    The ratio is NULL when premiums are zero or missing.
+    """
+    code = F.col("cd_conta_contabil")
+    lines = (ledger.filter(code.isin(NET_CLAIMS_ACCOUNT, EARNED_PREMIUMS_ACCOUNT))
+             .select("archive_name", "member_name", "line_no", "cd_conta_contabil",
+                     normalize_registration("reg_ans").alias("registro"),
+                     parse_amount("vl_saldo_final").alias("valor"))
+             .filter(F.col("registro").isNotNull())
+             .dropDuplicates(["archive_name", "member_name", "line_no"]))
+    per = (lines.groupBy("archive_name", "registro")
+           .agg(F.sum(F.when(code == NET_CLAIMS_ACCOUNT, F.col("valor"))).cast(MONEY_SUM)
+                .alias("sinistros"),
+                F.sum(F.when(code == EARNED_PREMIUMS_ACCOUNT, F.col("valor"))).cast(MONEY_SUM)
+                .alias("contraprestacoes")))
+    ratio = F.when(F.col("contraprestacoes") != 0,
+                   F.col("sinistros").cast("double") / F.col("contraprestacoes").cast("double"))
+    return per.withColumn("sinistralidade", ratio)
+
 def write_deduplicated_ledger(ledger: DataFrame, path: str) -> DataFrame:
     """Write the deduplicated ledger partitioned by archive and read it back."""
     dedupe_account_lines(ledger).write.mode("errorifexists").partitionBy("archive_name").parquet(path)
@@ -190,6 +220,10 @@ def restated_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return restated_lines(tables.account_lines(spark, data_dir))
 
 
+def loss_ratio_by_operator_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loss_ratio_by_operator(tables.account_lines(spark, data_dir))
+
+
 def approx_distinct_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_distinct_registrations(tables.account_lines(spark, data_dir))
 
@@ -284,3 +318,18 @@ SELECT member_name, line_no, reg_ans, ay * 10 + aq AS periodo_arquivo,
        ((ay * 4 + aq) - (year(d) * 4 + quarter(d)))::INT AS atraso
 FROM l WHERE d IS NOT NULL AND ay IS NOT NULL AND (ay * 4 + aq) > (year(d) * 4 + quarter(d))
 """
+
+LOSS_RATIO_BY_OPERATOR_SQL = f"""
+WITH l AS (
+  SELECT archive_name, cd_conta_contabil AS c, {_REG} AS registro, {_AMOUNT} AS valor,
+         row_number() OVER (PARTITION BY archive_name, member_name, line_no) AS k
+  FROM account_lines WHERE cd_conta_contabil IN ('41', '31') AND {_REG} IS NOT NULL
+), g AS (
+  SELECT archive_name, registro, sum(CASE WHEN c = '41' THEN valor END) AS sinistros,
+         sum(CASE WHEN c = '31' THEN valor END) AS contraprestacoes
+  FROM l WHERE k = 1 GROUP BY archive_name, registro
+)
+SELECT *, CASE WHEN contraprestacoes <> 0
+               THEN sinistros::DOUBLE / contraprestacoes::DOUBLE END AS sinistralidade
+FROM g
+"""
