@@ -559,6 +559,112 @@ def load_warehouse_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                           out_dir or run_dir(spark, "warehouse"))
 
 
+# ---------------------------------------------------------------------------
+# Loading the three tables from ';' CSV load files
+# ---------------------------------------------------------------------------
+
+# Columns of each load file, in file order (the files have a header and no id).
+OPERATOR_FILE_COLUMNS = ["cnpj", "razao_social", "nome_fantasia", "modalidade", "uf"]
+FACT_FILE_COLUMNS = ["cnpj", "ano", "trimestre", "valor_despesas"]
+SUMMARY_FILE_COLUMNS = ["cnpj", "uf", "total_despesas", "media_despesas"]
+
+
+def read_load_file(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A ``;`` UTF-8 load file bound by position, every value as text.
+
+    One more column than the table has catches lines with a surplus field;
+    an unquoted empty field is NULL and a quoted empty field stays empty.
+    The source file of each row is kept for the quarantine.
+    """
+    from pyspark.sql import types as T
+
+    from filingspark.sources.csv import SEMICOLON_CSV, UNUSED_NULL_MARKER
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns + ["extra"]])
+    return (spark.read.schema(schema).options(**SEMICOLON_CSV).option("encoding", "UTF-8")
+            .option("nullValue", UNUSED_NULL_MARKER).option("emptyValue", "")
+            .option("mode", "PERMISSIVE").csv(path)
+            .withColumn("load_file", F.input_file_name()))
+
+
+def classify_operator_rows(ops: DataFrame) -> DataFrame:
+    """Operator load rows with the first rule each breaks (NULL when loadable)."""
+    dup = F.count(F.lit(1)).over(Window.partitionBy("cnpj"))
+    rule = (F.when(F.col("extra").isNotNull(), "extra_column")
+            .when(F.col("cnpj").isNull() | F.col("razao_social").isNull(), "not_null")
+            .when((F.length("cnpj") > CNPJ_MAX) | (F.length("uf") > UF_MAX), "type")
+            .when(F.col("_dup") > 1, "primary_key"))
+    return ops.withColumn("_dup", dup).withColumn("rule", rule).drop("_dup")
+
+
+def classify_summary_rows(summary: DataFrame, operators: DataFrame) -> DataFrame:
+    """Summary load rows typed, with the first rule each breaks (NULL when loadable)."""
+    def money(c):
+        return F.when(_integer_digits(F.col(c)) <= MAX_INTEGER_DIGITS, parse_point_decimal(c))
+
+    typed = summary.select("*", money("total_despesas").alias("_total"),
+                           money("media_despesas").alias("_media"))
+    flagged = checks.with_parent_flag(typed, operators, "cnpj")
+    bad_type = ((F.length("cnpj") > CNPJ_MAX) | (F.length("uf") > UF_MAX)
+                | (F.col("total_despesas").isNotNull() & F.col("_total").isNull())
+                | (F.col("media_despesas").isNotNull() & F.col("_media").isNull()))
+    rule = (F.when(F.col("extra").isNotNull(), "extra_column")
+            .when(F.col("cnpj").isNull(), "not_null")
+            .when(bad_type, "type")
+            .when(~F.col("_known"), "foreign_key"))
+    return flagged.withColumn("rule", rule)
+
+
+def load_warehouse_files(spark: SparkSession, operators_path: str, facts_path: str,
+                         summary_path: str, out_dir: str, on_error: str = "fail") -> DataFrame:
+    """Load ``operadoras``, ``despesas_consolidadas`` and ``despesas_agregadas`` from load files.
+
+    The dimension is checked first and only its loadable rows serve as the
+    parent of the other two. Every rule is checked before anything is
+    written: with ``on_error="fail"`` any breach raises :class:`LoadError`;
+    with ``"quarantine"`` offending rows go to ``quarantine/<table>`` with
+    their rule. Surrogate ids follow a stated order (tax id, period, amount),
+    not file order, so a reload assigns the same ids.
+    """
+    if on_error not in ("fail", "quarantine"):
+        raise ValueError("on_error must be 'fail' or 'quarantine'")
+    from filingspark.session import checkpoint_root
+
+    checkpoint_root(spark)
+    ops = classify_operator_rows(read_load_file(spark, operators_path, OPERATOR_FILE_COLUMNS)) \
+        .checkpoint(eager=True)
+    dimension = ops.filter(F.col("rule").isNull()).select(*OPERATOR_COLUMNS)
+    facts = classified_loads(read_load_file(spark, facts_path, FACT_FILE_COLUMNS), dimension) \
+        .checkpoint(eager=True)
+    summary = classify_summary_rows(read_load_file(spark, summary_path, SUMMARY_FILE_COLUMNS),
+                                    dimension).checkpoint(eager=True)
+    bad = {"operadoras": ops.filter(F.col("rule").isNotNull()),
+           "despesas_consolidadas": facts.filter(F.col("rule").isNotNull()),
+           "despesas_agregadas": summary.filter(F.col("rule").isNotNull())}
+    counts = {name: df.count() for name, df in bad.items()}
+    if on_error == "fail" and any(counts.values()):
+        raise LoadError(f"rule violations per table: {counts}")
+    for name, df in bad.items():
+        df.drop("_known", "_ano", "_tri", "_valor", "_total", "_media") \
+            .write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
+    dimension.write.mode("errorifexists").parquet(f"{out_dir}/operadoras")
+    fact_rows = facts.filter(F.col("rule").isNull()).select(
+        "cnpj", F.col("_ano").alias("ano"), F.col("_tri").alias("trimestre"),
+        F.col("_valor").alias("valor_despesas"))
+    (assign_ids(fact_rows, ["cnpj", "ano", "trimestre", "valor_despesas"]).select(*FACT_COLUMNS)
+     .write.mode("errorifexists").partitionBy("ano", "trimestre")
+     .parquet(f"{out_dir}/despesas_consolidadas"))
+    summary_rows = summary.filter(F.col("rule").isNull()).select(
+        "cnpj", "uf", F.col("_total").alias("total_despesas"), F.col("_media").alias("media_despesas"))
+    order = [F.col(c).asc_nulls_last() for c in ["cnpj", "uf", "total_despesas", "media_despesas"]]
+    (assign_ids(summary_rows, order)
+     .select("id", "cnpj", "uf", "total_despesas", "media_despesas")
+     .write.mode("errorifexists").parquet(f"{out_dir}/despesas_agregadas"))
+    report = [(name, f"{out_dir}/{name}", spark.read.parquet(f"{out_dir}/{name}").count(), counts[name])
+              for name in bad]
+    return spark.createDataFrame(report, "tabela string, caminho string, linhas bigint, rejeitadas bigint")
+
+
 # ---------------------------------------------------------------------------
 # Reference statements (DuckDB, tables registered as views)
 # ---------------------------------------------------------------------------

@@ -321,3 +321,48 @@ def test_consolidation_from_portal_urls(spark, scratch_dir):
                                          (base + "2024/", Y2024_HTML)], "url string, html string")
     ledger = consolidation.consolidate_from_portal(local_pages, attempts=1)
     assert ledger.count() == 11
+
+
+def _write(path, text):
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(text)
+    return path
+
+
+def test_load_files_into_warehouse(spark, scratch_dir):
+    # Load files follow the hand-built warehouse example; bad rows are made up for the test.
+    ops = _write(os.path.join(scratch_dir, "ops.csv"),
+                 "cnpj;razao_social;nome_fantasia;modalidade;uf\n"
+                 + "".join(f"{c};{c};;;{u or ''}\n" for c, _, _, _, u in OPERATORS))
+    facts = _write(os.path.join(scratch_dir, "facts.csv"),
+                   "cnpj;ano;trimestre;valor_despesas\n"
+                   + "".join(f"{c};{a};{t};{v}.00\n" for c, a, t, v in FACTS))
+    summary = _write(os.path.join(scratch_dir, "summary.csv"),
+                     "cnpj;uf;total_despesas;media_despesas\nA;SP;600.00;200.00\nB;SP;500.00;250.00\n")
+    report = {r.tabela: (r.linhas, r.rejeitadas) for r in warehouse.load_warehouse_files(
+        spark, ops, facts, summary, os.path.join(scratch_dir, "ok")).collect()}
+    assert report == {"operadoras": (6, 0), "despesas_consolidadas": (10, 0),
+                      "despesas_agregadas": (2, 0)}
+    loaded = spark.read.parquet(os.path.join(scratch_dir, "ok", "despesas_consolidadas"))
+    assert sorted(r.id for r in loaded.collect()) == list(range(1, 11))
+
+    bad_ops = _write(os.path.join(scratch_dir, "ops2.csv"), open(ops).read()
+                     + "G;;;;SP\nA;Other;;;RJ\n123456789012345;Long;;;SP\n")
+    bad_facts = _write(os.path.join(scratch_dir, "facts2.csv"), open(facts).read()
+                       + "A;2025;1;\nA;2025;5;1.00\nZ;2025;1;1.00\nA;2025;1T;1.00\n"
+                       + "A;2025;1;10000000000000\nA;2025;1;1.00;x\n")
+    bad_summary = _write(os.path.join(scratch_dir, "summary2.csv"), open(summary).read()
+                         + "Z;SP;1.00;1.00\n")
+    with pytest.raises(warehouse.LoadError):
+        warehouse.load_warehouse_files(spark, bad_ops, bad_facts, bad_summary,
+                                       os.path.join(scratch_dir, "fail"))
+    assert not os.path.exists(os.path.join(scratch_dir, "fail", "operadoras"))
+    out = os.path.join(scratch_dir, "q")
+    report = {r.tabela: (r.linhas, r.rejeitadas) for r in warehouse.load_warehouse_files(
+        spark, bad_ops, bad_facts, bad_summary, out, on_error="quarantine").collect()}
+    # Operator A appears twice, so both its rows are set aside, and A's facts lose their parent.
+    assert report["operadoras"] == (5, 4)
+    rules = {r.rule for r in spark.read.parquet(os.path.join(out, "quarantine",
+                                                             "despesas_consolidadas")).collect()}
+    assert rules == {"not_null", "range", "foreign_key", "type", "extra_column"}
+    assert report["despesas_agregadas"][1] == 2
