@@ -47,19 +47,22 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making sure the context uses it.
 
-    The folder comes from ``spark.checkpoint.dir``. A local-mode session
-    without it gets a fresh temporary folder; a cluster session without it is
-    an error, because machine-local folders do not survive a lost executor.
+    The folder comes from ``spark.checkpoint.dir``, or else from a checkpoint
+    folder already set on the context. A local-mode session with neither gets
+    a fresh temporary folder; a cluster session with neither is an error,
+    because machine-local folders do not survive a lost executor.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    if not root:
+        root = sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage before running jobs")
         root = tempfile.mkdtemp(prefix="filingspark-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
