@@ -71,3 +71,10 @@ def test_dimension_beyond_bound_is_not_broadcast(spark, sf001):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in text and "SortMergeJoin" in text
     assert [r[:6] for r in large] == [r[:6] for r in small]
+
+
+def test_dedupe_shuffles_the_ledger_once(spark, sf001):
+    from filingspark.plans import ledger
+    raw = tables.read_table(spark, sf001, tables.ACCOUNT_LINES)
+    text = ledger.dedupe_account_lines(raw)._jdf.queryExecution().sparkPlan().toString()
+    assert text.count("Exchange") == 1 and "rangepartitioning" in text
