@@ -34,6 +34,10 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
+# Batches touching at most this many member files also prune committed lines by member.
+MEMBER_PRUNING_LIMIT = 1000
+
+
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None,
                 schema: T.StructType | None = None) -> DataFrame:
     """File stream over the Parquet files at ``path`` (a folder, or one file)."""
@@ -66,7 +70,9 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
     The table is partitioned by archive and each batch is written sorted by
     member and line, so the filter on the batch's archives prunes partitions
     and the filter on its members lets the Parquet reader skip row groups.
-    Only the batch's distinct (archive, member) names reach the driver.
+    Only the batch's distinct archive names, and member names when there
+    are at most ``MEMBER_PRUNING_LIMIT`` of them, reach the driver; the
+    filters only prune reads, the anti-join decides what is new.
     """
     table = CommittedBatches(spark, target)
     schema = spark.read.parquet(source).select(*LEDGER_COLUMNS).schema
@@ -78,11 +84,12 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(*LEDGER_COLUMNS).distinct()
-        touched = fresh.select("archive_name", "member_name").distinct().collect()
-        archives = sorted({r.archive_name for r in touched})
-        member_names = sorted({r.member_name for r in touched})
-        seen = existing().filter(F.col("archive_name").isin(archives)
-                                 & F.col("member_name").isin(member_names))
+        archives = [r.archive_name for r in fresh.select("archive_name").distinct().collect()]
+        seen = existing().filter(F.col("archive_name").isin(archives))
+        members = fresh.select("member_name").distinct().limit(MEMBER_PRUNING_LIMIT + 1).collect()
+        if len(members) <= MEMBER_PRUNING_LIMIT:
+            # A batch touching few members also skips row groups of other members.
+            seen = seen.filter(F.col("member_name").isin([r.member_name for r in members]))
         cond = [fresh[c].eqNullSafe(seen[c]) for c in LEDGER_COLUMNS]
         keys = ["archive_name", "member_name", "line_no"]
         new = (fresh.join(seen, cond, "left_anti")
