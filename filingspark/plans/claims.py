@@ -252,6 +252,31 @@ def registry_without_filings(ledger: DataFrame, registry: DataFrame) -> DataFram
     return per_reg.join(filers, "registro", "left_anti")
 
 
+
+def registry_match_rate(ledger: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per archive: claims lines and amounts whose registration is in the registry.
+
+    Lines whose registration has no registry row drop out of every summary,
+    so this is the share of each quarter's claims that the summaries cover.
+    Lines are reduced per (archive, registration) before the registry keys
+    are attached, so the join sees one row per filer and quarter.
+    """
+    per_reg = (claims_lines(ledger)
+               .select("archive_name", normalize_registration("reg_ans").alias("registro"),
+                       parse_amount("vl_saldo_final").alias("valor"))
+               .filter(F.col("registro").isNotNull())
+               .groupBy("archive_name", "registro")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s")))
+    known = registry_rows(registry).select("registro").distinct().withColumn("_known", F.lit(True))
+    flagged = join_dimension(per_reg, known, "registro", "left")
+    matched = F.coalesce(F.col("_known"), F.lit(False))
+    out = (flagged.groupBy("archive_name")
+           .agg(F.sum("n").alias("n_sinistros"),
+                F.sum(F.when(matched, F.col("n")).otherwise(0)).alias("n_casados"),
+                F.sum("s").cast(MONEY_SUM).alias("total"),
+                F.sum(F.when(matched, F.col("s"))).cast(MONEY_SUM).alias("total_casado")))
+    return out.withColumn("taxa_linhas", F.col("n_casados") / F.col("n_sinistros"))
+
 # ---------------------------------------------------------------------------
 # Jobs over the stored tables
 # ---------------------------------------------------------------------------
@@ -285,6 +310,11 @@ def unmatched_registrations_job(spark: SparkSession, data_dir: str) -> DataFrame
                                    tables.operator_registry(spark, data_dir))
 
 
+def registry_match_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_match_rate(tables.account_lines(spark, data_dir),
+                               tables.operator_registry(spark, data_dir))
+
+
 def registry_without_filings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry_without_filings(tables.account_lines(spark, data_dir),
                                     tables.operator_registry(spark, data_dir))
@@ -452,3 +482,16 @@ WHERE {_REG_KEY} IS NOT NULL
   AND {_REG_KEY} NOT IN (SELECT {_REG} FROM account_lines WHERE {_CLAIMS} AND {_REG} IS NOT NULL)
 GROUP BY 1
 """
+
+REGISTRY_MATCH_RATE_SQL = f"""
+WITH l AS (
+  SELECT archive_name, {_REG} AS registro, {_AMOUNT} AS valor FROM account_lines WHERE {_CLAIMS}
+), k AS (SELECT DISTINCT {_REG_KEY} AS registro FROM operator_registry WHERE {_REG_KEY} IS NOT NULL)
+SELECT archive_name, count(*) AS n_sinistros,
+       count(*) FILTER (WHERE k.registro IS NOT NULL) AS n_casados, sum(valor) AS total,
+       sum(valor) FILTER (WHERE k.registro IS NOT NULL) AS total_casado,
+       (count(*) FILTER (WHERE k.registro IS NOT NULL))::DOUBLE / count(*) AS taxa_linhas
+FROM l LEFT JOIN k USING (registro)
+WHERE l.registro IS NOT NULL
+GROUP BY archive_name
+"""
