@@ -35,6 +35,10 @@ from filingspark.sources import tables
 log = logging.getLogger(__name__)
 
 OPERATOR_COLUMNS = ["cnpj", "razao_social", "nome_fantasia", "modalidade", "uf"]
+# Physical layout of each warehouse table: facts are partitioned by period so
+# period filters prune files; the other two are small and stay unpartitioned.
+TABLE_PARTITIONS = {"operadoras": [], "despesas_consolidadas": ["ano", "trimestre"],
+                    "despesas_agregadas": []}
 FACT_COLUMNS = ["id", "cnpj", "ano", "trimestre", "valor_despesas"]
 CNPJ_MAX = 14
 UF_MAX = 2
@@ -474,6 +478,16 @@ class LoadError(RuntimeError):
     """A warehouse load found rows that break a table rule."""
 
 
+def write_warehouse_table(df: DataFrame, out_dir: str, table: str) -> str:
+    """Write one warehouse table in its layout under ``out_dir``; returns its path."""
+    path = f"{out_dir}/{table}"
+    writer = df.write.mode("errorifexists")
+    if TABLE_PARTITIONS[table]:
+        writer = writer.partitionBy(*TABLE_PARTITIONS[table])
+    writer.parquet(path)
+    return path
+
+
 def warehouse_violations(dimension: DataFrame, facts: DataFrame, aggregates: DataFrame) -> DataFrame:
     """Every rule breach across the three tables as ``tabela, regra, chave`` rows."""
     def rows(df, table, rule, key):
@@ -536,12 +550,9 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     rejects = rejected_operators(registry)
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/operadoras")
     bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/violations")
-    dimension.write.mode("errorifexists").parquet(f"{out_dir}/operadoras")
-    (facts.join(bad_facts, "id", "left_anti")
-     .write.mode("errorifexists").partitionBy("ano", "trimestre")
-     .parquet(f"{out_dir}/despesas_consolidadas"))
-    (aggregates.join(bad_aggs, "id", "left_anti")
-     .write.mode("errorifexists").parquet(f"{out_dir}/despesas_agregadas"))
+    write_warehouse_table(dimension, out_dir, "operadoras")
+    write_warehouse_table(facts.join(bad_facts, "id", "left_anti"), out_dir, "despesas_consolidadas")
+    write_warehouse_table(aggregates.join(bad_aggs, "id", "left_anti"), out_dir, "despesas_agregadas")
     report = []
     for name, rejected in [("operadoras", rejects), ("despesas_consolidadas", bad_facts),
                            ("despesas_agregadas", bad_aggs)]:
@@ -647,19 +658,18 @@ def load_warehouse_files(spark: SparkSession, operators_path: str, facts_path: s
     for name, df in bad.items():
         df.drop("_known", "_ano", "_tri", "_valor", "_total", "_media") \
             .write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
-    dimension.write.mode("errorifexists").parquet(f"{out_dir}/operadoras")
+    write_warehouse_table(dimension, out_dir, "operadoras")
     fact_rows = facts.filter(F.col("rule").isNull()).select(
         "cnpj", F.col("_ano").alias("ano"), F.col("_tri").alias("trimestre"),
         F.col("_valor").alias("valor_despesas"))
-    (assign_ids(fact_rows, ["cnpj", "ano", "trimestre", "valor_despesas"]).select(*FACT_COLUMNS)
-     .write.mode("errorifexists").partitionBy("ano", "trimestre")
-     .parquet(f"{out_dir}/despesas_consolidadas"))
+    write_warehouse_table(assign_ids(fact_rows, ["cnpj", "ano", "trimestre", "valor_despesas"])
+                          .select(*FACT_COLUMNS), out_dir, "despesas_consolidadas")
     summary_rows = summary.filter(F.col("rule").isNull()).select(
         "cnpj", "uf", F.col("_total").alias("total_despesas"), F.col("_media").alias("media_despesas"))
     order = [F.col(c).asc_nulls_last() for c in ["cnpj", "uf", "total_despesas", "media_despesas"]]
-    (assign_ids(summary_rows, order)
-     .select("id", "cnpj", "uf", "total_despesas", "media_despesas")
-     .write.mode("errorifexists").parquet(f"{out_dir}/despesas_agregadas"))
+    write_warehouse_table(assign_ids(summary_rows, order)
+                          .select("id", "cnpj", "uf", "total_despesas", "media_despesas"),
+                          out_dir, "despesas_agregadas")
     report = [(name, f"{out_dir}/{name}", spark.read.parquet(f"{out_dir}/{name}").count(), counts[name])
               for name in bad]
     return spark.createDataFrame(report, "tabela string, caminho string, linhas bigint, rejeitadas bigint")

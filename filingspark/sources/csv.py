@@ -25,6 +25,11 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().upper() for c in df.columns])
 
 
+def require_column(frames: list[DataFrame], name: str = "DESCRICAO") -> list[DataFrame]:
+    """The frames that have column ``name`` (after header normalization); others are skipped."""
+    return [f for f in frames if name in normalize_headers(f).columns]
+
+
 def select_available(df: DataFrame, columns: list[str]) -> DataFrame:
     """The wanted columns that exist, in the wanted order."""
     present = set(df.columns)

@@ -366,3 +366,13 @@ def test_load_files_into_warehouse(spark, scratch_dir):
                                                              "despesas_consolidadas")).collect()}
     assert rules == {"not_null", "range", "foreign_key", "type", "extra_column"}
     assert report["despesas_agregadas"][1] == 2
+
+
+def test_require_column_and_select_available(spark):
+    a = spark.createDataFrame([("1", "x", "9")], "reg_ans string, descricao string, extra string")
+    b = spark.createDataFrame([("2",)], "REG_ANS string")
+    kept = csvio.require_column([a, b], "DESCRICAO")
+    assert len(kept) == 1
+    picked = csvio.select_available(csvio.normalize_headers(kept[0]),
+                                    ["REG_ANS", "DESCRICAO", "VL_SALDO_FINAL"])
+    assert picked.columns == ["REG_ANS", "DESCRICAO"]
