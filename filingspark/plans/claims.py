@@ -326,8 +326,8 @@ def export_files(df: DataFrame, folder: str, name: str) -> dict:
     from filingspark.sources.zipcsv import write_zip_csv
 
     write_csv_bom(df, f"{folder}/{name}_csv")
-    write_zip_csv(df, f"{folder}/{name}_zip", member=f"{name}.csv")
-    return {"csv": f"{folder}/{name}_csv", "zip": f"{folder}/{name}_zip"}
+    rows = write_zip_csv(df, f"{folder}/{name}_zip", member=f"{name}.csv")
+    return {"csv": f"{folder}/{name}_csv", "zip": f"{folder}/{name}_zip", "rows": rows}
 
 
 def _materialize(df: DataFrame, path: str) -> DataFrame:
@@ -351,8 +351,8 @@ def expense_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None
     summary = expense_summary(tables.account_lines(spark, data_dir),
                               tables.operator_registry(spark, data_dir))
     stored = _materialize(summary, f"{out}/summary")
-    export_files(stored, out, "despesas_agregadas")
-    logging.getLogger(__name__).info("expense summary: %d operators", stored.count())
+    written = export_files(stored, out, "despesas_agregadas")
+    logging.getLogger(__name__).info("expense summary: %d operators", written["rows"])
     return sort_summary(stored)
 
 
