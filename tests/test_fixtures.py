@@ -376,3 +376,24 @@ def test_require_column_and_select_available(spark):
     picked = csvio.select_available(csvio.normalize_headers(kept[0]),
                                     ["REG_ANS", "DESCRICAO", "VL_SALDO_FINAL"])
     assert picked.columns == ["REG_ANS", "DESCRICAO"]
+
+
+def test_history_snapshot_closes_changed_and_opens_new(spark):
+    import datetime as dt
+
+    from filingspark.plans import registry
+    # Invented operators: A keeps its state, B moves from RJ to SP, C is new.
+    hist = spark.createDataFrame(
+        [("A", "SP", dt.date(2020, 1, 1), None, 1, True),
+         ("B", "MG", dt.date(2019, 1, 1), dt.date(2020, 1, 1), 1, False),
+         ("B", "RJ", dt.date(2020, 1, 1), None, 2, True)],
+        "registro string, uf string, valido_de date, valido_ate date, versao int, atual boolean")
+    snap = spark.createDataFrame([("A", "SP"), ("B", "SP"), ("C", "BA")], "registro string, uf string")
+    out = sorted(tuple(r) for r in registry.apply_snapshot(hist, snap, "2024-06-30", "registro",
+                                                           ["uf"]).collect())
+    day = dt.date(2024, 6, 30)
+    assert out == [("A", "SP", dt.date(2020, 1, 1), None, 1, True),
+                   ("B", "MG", dt.date(2019, 1, 1), dt.date(2020, 1, 1), 1, False),
+                   ("B", "RJ", dt.date(2020, 1, 1), day, 2, False),
+                   ("B", "SP", day, None, 3, True),
+                   ("C", "BA", day, None, 1, True)]
