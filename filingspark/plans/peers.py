@@ -43,6 +43,9 @@ def operator_expense_clusters(facts: DataFrame, operators: DataFrame, k: int = 4
                               seed: int = 42) -> DataFrame:
     """Cluster id per operator, with its legal name, quarters present and total."""
     shaped, quarters = quarterly_shapes(facts)
+    if not quarters or shaped.limit(1).count() == 0:
+        return facts.sparkSession.createDataFrame(
+            [], "cnpj string, razao_social string, cluster int, n_trimestres bigint, total double")
     features = VectorAssembler(inputCols=[f"q{t}" for t in quarters], outputCol="features")
     data = features.transform(shaped).select("cnpj", "total", "n_trimestres", "features")
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)

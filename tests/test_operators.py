@@ -169,3 +169,10 @@ def test_restated_lines_agree_with_python(spark, sf01):
             if lag > 0:
                 exp.append((r["member_name"], r["line_no"], lag))
     assert got == sorted(exp)
+
+
+def test_clusters_of_no_facts_are_empty(spark, sf001):
+    facts = tables.expense_facts(spark, sf001).limit(0)
+    out = peers.operator_expense_clusters(facts, tables.plan_operators(spark, sf001))
+    assert out.count() == 0
+    assert out.columns == ["cnpj", "razao_social", "cluster", "n_trimestres", "total"]
