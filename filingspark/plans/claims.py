@@ -152,6 +152,17 @@ def expense_summary(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     return sort_summary(summarize_groups(stats, summary_groups(registry)))
 
 
+def expense_summary_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
+    """The same summary from claims lines already projected to ``registro, valor``.
+
+    Lets a job that reads the ledger once (see the scheduled refresh) build
+    the summary and the warehouse tables from one projection.
+    """
+    positive = (claims.filter(F.col("registro").isNotNull() & (F.col("valor") > 0))
+                .select("registro", "valor"))
+    return sort_summary(summarize_groups(registration_stats(positive), summary_groups(registry)))
+
+
 def newest_archives(ledger: DataFrame, n: int = 3) -> list[str]:
     """The ``n`` newest well-formed archive names present in the ledger.
 
@@ -343,13 +354,18 @@ def expense_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None
     from there and logs the number of summary rows. Returns the summary,
     largest total first.
     """
-    import logging
-
     from filingspark.session import run_dir
 
     out = out_dir or run_dir(spark, "expense_summary")
     summary = expense_summary(tables.account_lines(spark, data_dir),
                               tables.operator_registry(spark, data_dir))
+    return publish_summary(summary, out)
+
+
+def publish_summary(summary: DataFrame, out: str) -> DataFrame:
+    """Store a summary as Parquet under ``out``, export it as CSV and ZIP, log its size."""
+    import logging
+
     stored = _materialize(summary, f"{out}/summary")
     written = export_files(stored, out, "despesas_agregadas")
     logging.getLogger(__name__).info("expense summary: %d operators", written["rows"])

@@ -17,7 +17,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from filingspark.plans import analytics, claims, consolidation, discovery, warehouse
-from filingspark.session import run_dir
+from filingspark.session import checkpoint_root, run_dir
 from filingspark.sources import tables
 
 REPORT_SCHEMA = "etapa string, caminho string, linhas bigint, segundos double"
@@ -50,6 +50,7 @@ def export_summary_files(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or run_dir(spark, "refresh")
+    checkpoint_root(spark)
     report = []
 
     def step(name: str, path: str, df: DataFrame, started: float) -> None:
@@ -64,14 +65,17 @@ def end_to_end_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     ledger = consolidation.consolidate_expenses_job(spark, data_dir, f"{out}/consolidation")
     step("consolidation", f"{out}/consolidation", ledger, t)
 
+    # The ledger is read once: its claims projection feeds the summary and the warehouse.
     t = time.time()
-    summary = claims.expense_summary_job(spark, data_dir, f"{out}/summary")
+    ledger, registry = tables.account_lines(spark, data_dir), tables.operator_registry(spark, data_dir)
+    projection = warehouse.projected_claims(ledger).checkpoint(eager=True)
+    summary = claims.publish_summary(claims.expense_summary_from_claims(projection, registry),
+                                     f"{out}/summary")
     step("summary", f"{out}/summary", summary, t)
 
     t = time.time()
-    loaded = warehouse.load_warehouse(spark, tables.account_lines(spark, data_dir),
-                                      tables.operator_registry(spark, data_dir),
-                                      f"{out}/warehouse")
+    loaded = warehouse.load_warehouse(spark, ledger, registry, f"{out}/warehouse",
+                                      claims=projection)
     step("warehouse", f"{out}/warehouse", loaded, t)
 
     facts = spark.read.parquet(f"{out}/warehouse/despesas_consolidadas")

@@ -519,7 +519,7 @@ def warehouse_violations(dimension: DataFrame, facts: DataFrame, aggregates: Dat
 
 
 def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame, out_dir: str,
-                   on_error: str = "quarantine") -> DataFrame:
+                   on_error: str = "quarantine", claims: DataFrame | None = None) -> DataFrame:
     """Build, check and write ``operadoras``, ``despesas_consolidadas`` and ``despesas_agregadas``.
 
     The three tables are staged (checkpointed) and checked before any table
@@ -527,6 +527,8 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     and nothing is written; with ``"quarantine"`` offending fact and summary
     rows are written to ``quarantine`` with their rule and the rest is loaded.
     Returns one report row per table: rows loaded and rows set aside.
+    ``claims`` may pass in an already stored :func:`projected_claims` of the
+    ledger, so a caller that needs it too reads the ledger once.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
@@ -534,7 +536,8 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
 
     checkpoint_root(spark)
     dimension = build_operator_dimension(registry).checkpoint(eager=True)
-    claims = projected_claims(ledger).checkpoint(eager=True)
+    if claims is None:
+        claims = projected_claims(ledger).checkpoint(eager=True)
     facts = assign_ids(fact_rows_from_claims(claims, registry), FACT_ORDER) \
         .select(*FACT_COLUMNS).checkpoint(eager=True)
     aggregates = aggregates_from_claims(claims, registry).checkpoint(eager=True)

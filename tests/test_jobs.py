@@ -99,3 +99,8 @@ def test_refresh_runs_every_step(spark, sf001, scratch_dir):
         os.path.join(out, "reports", "top_states")).collect()), key=nulls_first)
     assert stored == sorted((tuple(r) for r in analytics.top_states(facts, ops).collect()),
                             key=nulls_first)
+    summary = sorted(tuple(r) for r in spark.read.parquet(os.path.join(out, "summary", "summary"))
+                     .collect())
+    direct = sorted(tuple(r) for r in claims.expense_summary(
+        tables.account_lines(spark, sf001), tables.operator_registry(spark, sf001)).collect())
+    assert [r[:6] for r in summary] == [r[:6] for r in direct]
