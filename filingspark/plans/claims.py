@@ -382,7 +382,11 @@ def latest_quarters_expense_summary_job(spark: SparkSession, data_dir: str,
     recent = ledger_of_archives(ledger, newest_archives(ledger, n))
     consolidated = _materialize(consolidated_ledger(recent), f"{out}/ledger")
     export_files(consolidated, out, "consolidado_despesas")
-    summary = expense_summary(recent, tables.operator_registry(spark, data_dir))
+    # The summary reads the stored consolidated ledger, not the ledger again.
+    from filingspark.sources.csv import consolidated_as_ledger
+
+    summary = expense_summary(consolidated_as_ledger(consolidated),
+                              tables.operator_registry(spark, data_dir))
     stored = _materialize(summary, f"{out}/summary")
     export_files(stored, out, "despesas_agregadas")
     return sort_summary(stored)
