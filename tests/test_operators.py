@@ -176,3 +176,26 @@ def test_clusters_of_no_facts_are_empty(spark, sf001):
     out = peers.operator_expense_clusters(facts, tables.plan_operators(spark, sf001))
     assert out.count() == 0
     assert out.columns == ["cnpj", "razao_social", "cluster", "n_trimestres", "total"]
+
+
+def test_member_inventory_matches_csv_module(spark, data_root):
+    d = os.path.join(data_root, "sf0.1")
+    got = {r.member_name: (r.is_csv, r.columns, r.has_descricao, r.has_valor, r.data_lines,
+                           r.claims_lines)
+           for r in members.member_inventory(tables.filing_files(spark, d)).collect()}
+    expected = {}
+    for r in pq.read_table(os.path.join(d, "filing_files.parquet")).to_pylist():
+        if not r["member_name"].lower().endswith(".csv"):
+            expected[r["member_name"]] = (False, None, False, False, 0, 0)
+            continue
+        lines = r["content"].decode("latin-1").replace("\r\n", "\n").split("\n")
+        if lines and lines[-1] == "":
+            lines = lines[:-1]
+        rows = list(csv.reader(lines, delimiter=";", quotechar='"'))
+        header = [h.strip().upper() for h in rows[0]]
+        i = header.index("DESCRICAO") if "DESCRICAO" in header else None
+        claims = sum(1 for row in rows[1:] if i is not None and i < len(row)
+                     and re.search("EVENTOS|SINISTROS", row[i], re.IGNORECASE))
+        expected[r["member_name"]] = (True, header, "DESCRICAO" in header,
+                                      "VL_SALDO_FINAL" in header, len(rows) - 1, claims)
+    assert got == expected
