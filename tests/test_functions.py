@@ -95,3 +95,14 @@ def test_brazilian_format_round_trips(spark, value):
     grouped = f"{int(whole):,}".replace(",", ".")
     text = f"{sign}{grouped},{cents}"
     assert one_column(spark, [text], parse_amount) == [value]
+
+
+def test_load_file_value_parsers(spark):
+    from filingspark.functions import parse_int_text, parse_point_decimal
+    ints = one_column(spark, ["2025", "+5", "-0", " 5", "5 ", "1T", "2147483648", "", None],
+                      parse_int_text)
+    assert ints == [2025, 5, 0, None, None, None, None, None, None]
+    money = one_column(spark, ["1.00", "-1.005", "+2", "1.", ".5", "1,00", "1e3",
+                               "9999999999999.99", "10000000000000.00", None], parse_point_decimal)
+    assert money == [Decimal("1.00"), Decimal("-1.01"), Decimal("2.00"), None, None, None, None,
+                     Decimal("9999999999999.99"), None, None]
