@@ -488,6 +488,26 @@ def write_warehouse_table(df: DataFrame, out_dir: str, table: str) -> str:
     return path
 
 
+def fact_rule_rows(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Fact rule breaches in one pass over the facts: ``tabela, regra, chave`` rows.
+
+    A row breaks ``not_null`` when a required column is NULL, ``range`` when
+    its quarter lies outside 1..4 and ``foreign_key`` when its tax id is not
+    in the dimension; a row breaking several rules yields one row per rule.
+    """
+    flagged = checks.with_parent_flag(facts.select("id", "cnpj", "ano", "trimestre",
+                                                   "valor_despesas"), dimension, "cnpj")
+    null = F.lit(False)
+    for c in ["cnpj", "ano", "trimestre", "valor_despesas"]:
+        null = null | F.col(c).isNull()
+    broken = F.array_compact(F.array(
+        F.when(null, F.lit("not_null")),
+        F.when(F.col("trimestre").isNotNull() & ~F.col("trimestre").between(1, 4), F.lit("range")),
+        F.when(F.col("cnpj").isNotNull() & ~F.col("_known"), F.lit("foreign_key"))))
+    return flagged.select(F.lit("despesas_consolidadas").alias("tabela"),
+                          F.explode(broken).alias("regra"), F.col("id").cast("string").alias("chave"))
+
+
 def warehouse_violations(dimension: DataFrame, facts: DataFrame, aggregates: DataFrame) -> DataFrame:
     """Every rule breach across the three tables as ``tabela, regra, chave`` rows."""
     def rows(df, table, rule, key):
@@ -500,12 +520,7 @@ def warehouse_violations(dimension: DataFrame, facts: DataFrame, aggregates: Dat
         rows(duplicate_operator_keys(dimension), "operadoras", "primary_key", "cnpj"),
         rows(dimension.filter((F.length("cnpj") > CNPJ_MAX) | (F.length("uf") > UF_MAX)),
              "operadoras", "type", "cnpj"),
-        rows(checks.check_not_null(facts, ["cnpj", "ano", "trimestre", "valor_despesas"],
-                                   "despesas_consolidadas", "id"),
-             "despesas_consolidadas", "not_null", "chave"),
-        rows(quarter_range_violations(facts), "despesas_consolidadas", "range", "id"),
-        rows(checks.missing_parent(facts.select("id", "cnpj"), dimension, "cnpj"),
-             "despesas_consolidadas", "foreign_key", "id"),
+        fact_rule_rows(facts, dimension),
         rows(checks.check_not_null(aggregates, ["cnpj", "total_despesas", "media_despesas"],
                                    "despesas_agregadas", "id"),
              "despesas_agregadas", "not_null_or_type", "chave"),
@@ -546,10 +561,11 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     if n_bad and on_error == "fail":
         sample = [tuple(r) for r in bad.limit(5).collect()]
         raise LoadError(f"{n_bad} rule violations, for example {sample}")
+    # Rows set aside (a row breaking several rules is set aside once).
     bad_facts = bad.filter(F.col("tabela") == "despesas_consolidadas").select(
-        F.col("chave").cast("long").alias("id"), "regra")
+        F.col("chave").cast("long").alias("id")).distinct()
     bad_aggs = bad.filter(F.col("tabela") == "despesas_agregadas").select(
-        F.col("chave").cast("long").alias("id"), "regra")
+        F.col("chave").cast("long").alias("id")).distinct()
     rejects = rejected_operators(registry)
     rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/operadoras")
     bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/violations")
