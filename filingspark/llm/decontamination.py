@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.llm import hashing
-from filingspark.llm.frames import documents, in_bits, membership_bits
+from filingspark.llm.frames import documents, in_bits, membership_bits, stored
 from filingspark.session import ship_package
 
 SPAN = 10
@@ -80,7 +80,7 @@ def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     judged one by one; items without words match nothing, and an item without
     an id marks spans but is not listed. Other columns are ignored.
     """
-    windows = item_windows(items)
+    windows = stored(item_windows(items), "benchmark-windows")
     spans = sorted(r.span for r in windows.select("span").distinct().collect())
     anchors = membership_bits(windows, "anchor")
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.llm.frames import documents
+from filingspark.llm.frames import documents, stored
 
 SALTS = 32
 # White space that is not already one plain space.
@@ -56,7 +56,8 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     rows = (docs.select("doc_id", digest.alias("text_sha256")).groupBy("doc_id", "text_sha256")
             .agg(F.count(F.lit(1)).alias("n")))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("copy") == 1)
-    return (rows.join(copy_groups(docs), "text_sha256")
+    # A stored table lets adaptive execution split the rows of a large group in this join.
+    return (rows.join(stored(copy_groups(docs), "copy-groups"), "text_sha256")
             .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("n")
             .withColumn("kept", kept))
 

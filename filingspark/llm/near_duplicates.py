@@ -155,8 +155,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
 
     ends = sketched.join(classes.select("node"), "node", "left_semi").select(
         "node", F.explode("bands").alias("bucket"))
-    shared = (ends.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                         F.count(F.lit(1)).alias("members")).filter("low < high"))
+    shared = stored(ends.groupBy("bucket").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("members"))
+        .filter("low < high"), "near-shared")
     buckets = stored(ends.join(shared, "bucket"), "near-buckets")
     sets = stored(_full_sets(docs, buckets.select("node").distinct().join(classes, "node"), size), "near-sets")
 
