@@ -109,5 +109,6 @@ def judge_pages(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDI
 
 def pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the sample rules on every page."""
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    rows = [F.struct(*[F.lit(v).alias(c) for c, v in zip(("host", "path", "verdict"), rule)]) for rule in RULES]
+    rules = spark.range(1).select(F.inline(F.array(*rows)))
     return judge_pages(spark.read.parquet(f"{data_dir.rstrip('/')}/pages.parquet"), rules)
