@@ -6,11 +6,12 @@ functions give a full signature. Bands of ``BAND_SIZE`` values put documents
 into buckets; two sets of similarity 0.8 share none of the ``BANDS`` buckets
 with a chance of about 3 in a million. Every link is confirmed on the full sets.
 
-Equal sets are merged first and take part once. Within a bucket not all pairs
-are compared: everyone is compared with the first and last member, then only
-buckets go on whose other members are still in different groups, with more
-members to compare with each time. That finds the same groups as comparing
-all pairs, since a pair inside one group cannot change the result.
+Equal sets are merged first and take part once. Each member of a bucket is
+compared with the bucket's first one. Only buckets whose members are then
+still in different groups are compared in full: in blocks of at most about
+``BLOCK`` members each, inside tasks that return the few links that join
+groups. That finds the same groups as comparing all pairs, since another link
+inside one group cannot change the result.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.llm import hashing
@@ -32,6 +33,7 @@ SIMILARITY_PERCENT = 80
 PERMUTATIONS = 48
 BAND_SIZE = 4
 BANDS = 2 * PERMUTATIONS // BAND_SIZE
+BLOCK = 512
 CLASSES = hashing.byte_classes(hashing.SPACES, lower=True)
 _FACTORS = np.random.default_rng(7).integers(1 << 62, size=PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -104,7 +106,7 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """``key_a, key_b, shingles`` of the documents in ``members``."""
+    """``node, n_shingles, shingles`` of the classes in ``members``, read from one document each."""
     wanted = membership_bits(members, "key_a")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,24 +123,70 @@ def _full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
 
     found = with_document_key(docs).select("key_a", "key_b", "text").mapInArrow(
         read, "key_a long, key_b int, shingles array<long>")
-    return found.groupBy("key_a", "key_b").agg(F.first("shingles").alias("shingles"))
+    return (found.groupBy("key_a", "key_b").agg(F.first("shingles").alias("shingles"))
+            .join(members, ["key_a", "key_b"]).select("node", "n_shingles", "shingles"))
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of classes whose full sets are similar enough."""
-    one = classes.select(F.col("node").alias("a"), F.col("key_a").alias("a1"), F.col("key_b").alias("a2"),
-                         F.col("n_shingles").alias("na"))
-    two = classes.select(F.col("node").alias("b"), F.col("key_a").alias("b1"), F.col("key_b").alias("b2"),
-                         F.col("n_shingles").alias("nb"))
+    sizes = sets.select("node", "n_shingles")
+    one = sizes.select(F.col("node").alias("a"), F.col("n_shingles").alias("na"))
+    two = sizes.select(F.col("node").alias("b"), F.col("n_shingles").alias("nb"))
     sized = (pairs.join(one, "a").join(two, "b")
              .filter(100 * F.least("na", "nb") >= SIMILARITY_PERCENT * F.greatest("na", "nb")))
-    left = sets.select(F.col("key_a").alias("a1"), F.col("key_b").alias("a2"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("key_a").alias("b1"), F.col("key_b").alias("b2"), F.col("shingles").alias("sb"))
+    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa"))
+    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb"))
     shared = F.size(F.array_intersect("sa", "sb"))
-    return (sized.join(left, ["a1", "a2"]).join(right, ["b1", "b2"])
+    return (sized.join(left, "a").join(right, "b")
             .filter(100 * shared >= SIMILARITY_PERCENT * (F.col("na") + F.col("nb") - shared)).select("a", "b"))
 
 
+def _joining_links(block: pa.Table) -> pa.Table:
+    """Links between members of a block that are in different groups, as many as it takes to join these."""
+    shingles = block["shingles"].combine_chunks()
+    size, rows = np.asarray(shingles.value_lengths()), block.num_rows
+    owner = np.repeat(np.arange(rows), size)
+    _, token, uses = np.unique(np.asarray(shingles.flatten()), return_inverse=True, return_counts=True)
+    common = np.flatnonzero(uses[token] > 1)
+    token, owner = (np.cumsum(uses > 1) - 1)[token[common]], owner[common]
+    order = np.argsort(token, kind="stable")
+    token, owner = token[order], owner[order]
+    shared, width = np.zeros((rows, rows), np.float32), 4096
+    for low in range(0, int(token[-1]) + 1 if len(token) else 0, width):
+        part = slice(*np.searchsorted(token, (low, low + width)))
+        has = np.zeros((rows, width), np.float32)
+        has[owner[part], token[part] - low] = 1
+        shared += has @ has.T
+    linked = 100 * shared >= SIMILARITY_PERCENT * (size[:, None] + size[None] - shared)
+    group, links = block["component"].to_numpy().copy(), []
+    for row in range(rows):
+        others = np.flatnonzero(linked[row] & (group != group[row]))
+        if len(others):
+            joined, first = np.unique(group[others], return_index=True)
+            links += [(row, other) for other in others[first].tolist()]
+            group[np.isin(group, joined)] = group[row]
+    node, ends = block["node"].to_numpy(), np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": node[ends[:, 0]], "b": node[ends[:, 1]]})
+
+
+def _remaining_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join groups within buckets, for buckets whose members are in several groups."""
+    labelled = (buckets.filter("members > 2").join(groups, "node", "left")
+                .withColumn("component", F.coalesce("component", "node")))
+    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
+             .filter("x < y").select("bucket"))
+    blocks = F.ceil(F.col("members") / BLOCK)
+    own = F.pmod(F.xxhash64("node"), blocks)
+    # Every two blocks of a bucket meet once; a bucket of one block meets itself.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda n: (n != own) | (blocks == 1))
+    placed = (labelled.join(stored(mixed, "near-mixed"), "bucket")
+              .select("bucket", "node", "component", own.alias("own"), F.explode(others).alias("other"))
+              .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+                      "node", "component"))
+    return (placed.join(sets.select("node", "shingles"), "node").groupBy("bucket", "one", "two")
+            .applyInArrow(_joining_links, "a long, b long").distinct())
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """``key_a, key_b, doc_id, n_shingles, component_id``: one row per row of ``docs``.
 
@@ -155,37 +203,18 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
 
     ends = sketched.join(classes.select("node"), "node", "left_semi").select(
         "node", F.explode("bands").alias("bucket"))
-    shared = stored(ends.groupBy("bucket").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("members"))
-        .filter("low < high"), "near-shared")
+    shared = stored(ends.groupBy("bucket").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("members"))
+                    .filter("members > 1"), "near-shared")
     buckets = stored(ends.join(shared, "bucket"), "near-buckets")
-    sets = stored(_full_sets(docs, buckets.select("node").distinct().join(classes, "node"), size), "near-sets")
+    members = buckets.select("node").distinct().join(
+        classes.select("node", "key_a", "key_b", "n_shingles"), "node")
+    sets = stored(_full_sets(docs, members, size), "near-sets")
 
-    first = buckets.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b"))
-    pairs = first.filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = stored(_confirmed(pairs, classes, sets), "near-links")
+    pairs = buckets.filter("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(_confirmed(pairs, sets), "near-links")
     groups = stored(connected_components(links), "near-groups")
-
-    # A bucket of up to three members is done; in a larger one the first and last are.
-    rest = buckets.filter("members > 3 and node <> low and node <> high").select("bucket", "node")
-    width = 4
-    while True:
-        labelled = rest.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        mixed = labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-        rest = stored(labelled.join(mixed.filter("x < y").select("bucket"), "bucket")
-                      .withColumn("place", F.row_number().over(Window.partitionBy("bucket").orderBy("node"))),
-                      "near-rest")
-        if rest.isEmpty():
-            break
-        chosen = rest.filter(F.col("place") <= width).select(
-            "bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-        pairs = (rest.join(chosen, "bucket").filter("component <> other")
-                 .select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct())
-        found = stored(_confirmed(pairs, classes, sets), "near-links")
-        if not found.isEmpty():
-            links = links.unionByName(found)
-            groups = stored(connected_components(links), "near-groups")
-        rest, width = rest.filter(F.col("place") > width).select("bucket", "node"), 2 * width
+    more = stored(_remaining_links(buckets, groups, sets), "near-links")
+    groups = connected_components(links.unionByName(more))
 
     placed = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
