@@ -45,7 +45,7 @@ def _places(hashes: np.ndarray, key_a: np.ndarray, place: np.ndarray) -> pa.Reco
 
     A hash that occurs once gives one row. One that occurs again gives a row
     without a place, to be met by other batches, and a row per place that is
-    marked ``again`` and spread by its own key, as its answer is known.
+    marked ``again``; as its answer is known, it goes by its document instead.
     """
     order = np.argsort(hashes)
     sorted_hashes = hashes[order]
@@ -56,7 +56,7 @@ def _places(hashes: np.ndarray, key_a: np.ndarray, place: np.ndarray) -> pa.Reco
     again = np.zeros(len(order), bool)
     again[order] = ~alone
     signals = sorted_hashes[new & ~alone]
-    key = np.where(again, hashing.mix(key_a, place), hashes)
+    key = np.where(again, key_a, hashes)
     missing = np.concatenate((np.zeros(len(key), bool), np.ones(len(signals), bool)))
     pad = np.zeros(len(signals), np.uint64)
     column = lambda a: pa.array(np.concatenate((a, pad)).view(np.int64), mask=missing)
@@ -68,7 +68,7 @@ def _places(hashes: np.ndarray, key_a: np.ndarray, place: np.ndarray) -> pa.Reco
 def _document_places(batch: pa.RecordBatch, choose: Callable, length: int) -> pa.RecordBatch:
     """Hashes of the windows of ``length`` words that ``choose(words)`` names, with where they are."""
     key_a = np.asarray(batch.column("key_a")).view(np.uint64)
-    key_b = np.asarray(batch.column("key_b")).view(np.uint32).astype(np.uint64)
+    key_b = np.asarray(batch.column("key_b")).astype(np.uint64)
     found = [[np.zeros(0, np.uint64)] * 3]
     for words in hashing.read_words(batch.column("text"), CLASSES):
         start = choose(words)
@@ -95,7 +95,7 @@ def _mark(words: hashing.Words, places: pa.Array, before: int, after: int) -> np
     """Words from ``before`` ahead of each listed position to ``after`` (exclusive) behind it."""
     lists = places.slice(words.row, len(words.first) - 1)
     counts = np.asarray(lists.value_lengths().fill_null(0))
-    position = np.asarray(lists.flatten()) & 0xFFFFFFFF
+    position = np.asarray(lists.flatten()) 
     first, last = np.repeat(words.first[:-1], counts), np.repeat(words.first[1:], counts)
     edges = np.zeros(len(words.start) + 1, np.int64)
     np.add.at(edges, np.maximum(first + position - before, first), 1)
@@ -144,7 +144,7 @@ def _repeated(places: DataFrame) -> DataFrame:
     return (places.withColumn("n", F.expr("count(*) over (partition by hash)"))
             .filter("place is not null and (again or n > 1)")
             .groupBy("key_a", F.shiftright("place", 32).cast("int").alias("key_b"))
-            .agg(F.collect_list("place").alias("places")))
+            .agg(F.collect_list(F.expr("cast(place & 4294967295 as int)")).alias("places")))
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -160,7 +160,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
-    texts = with_document_key(docs)
+    # Places are many, so they carry 16 bits of the second key: 80 bits tell documents apart.
+    texts = with_document_key(docs).withColumn("key_b", F.col("key_b").bitwiseAND(F.lit(0xFFFF)))
     anchors = _repeated(texts.mapInArrow(_anchors, _PLACES))
     windows = _repeated(texts.join(anchors, ["key_a", "key_b"]).mapInArrow(_extended, _PLACES))
     return texts.join(windows, ["key_a", "key_b"], "left").mapInArrow(
