@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from filingspark.session import checkpoint_root
 
 
+EDGES_PER_TASK = 500_000
+
+
 def _symmetric(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
@@ -45,8 +48,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     """
     checkpoint_root(edges.sparkSession)
     current = edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct().checkpoint()
+    # The number of edges never grows, so each round is kept in as few files as the first needs.
+    tasks = 1 + current.count() // EDGES_PER_TASK
     while True:
-        nxt = _small_star(_large_star(current)).checkpoint()
+        nxt = _small_star(_large_star(current)).coalesce(tasks).checkpoint()
         changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
         current = nxt
         if changed == 0:
