@@ -7,8 +7,8 @@ into buckets; two sets of similarity 0.8 share none of the ``BANDS`` buckets
 with a chance of about 3 in a million. Every link is confirmed on the full sets.
 
 Equal sets are merged first and take part once. Each member of a bucket is
-compared with the bucket's first one. Only buckets whose members are then
-still in different groups are compared in full: in blocks of at most about
+compared with the bucket's first one. Only buckets with members that are not
+linked to the first one are compared in full: in blocks of at most about
 ``BLOCK`` members each, inside tasks that return the few links that join
 groups. That finds the same groups as comparing all pairs, since another link
 inside one group cannot change the result.
@@ -169,12 +169,12 @@ def _joining_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": node[ends[:, 0]], "b": node[ends[:, 1]]})
 
 
-def _remaining_links(buckets: DataFrame, groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links that join groups within buckets, for buckets whose members are in several groups."""
-    labelled = (buckets.filter("members > 2").join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
-    mixed = (labelled.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .filter("x < y").select("bucket"))
+def _remaining_links(buckets: DataFrame, links: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within buckets that have members without a link to the first one."""
+    linked = links.select(F.col("a").alias("low"), F.col("b").alias("node"), F.lit(True).alias("linked"))
+    labelled = (buckets.filter("members > 2").join(linked, ["low", "node"], "left")
+                .withColumn("component", F.when(F.col("linked"), F.col("low")).otherwise(F.col("node"))))
+    mixed = labelled.filter("component <> low").select("bucket").distinct()
     blocks = F.ceil(F.col("members") / BLOCK)
     own = F.pmod(F.xxhash64("node"), blocks)
     # Every two blocks of a bucket meet once; a bucket of one block meets itself.
@@ -197,9 +197,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
     when the smallest id is chosen. Other columns are ignored.
     """
     sketched = stored(sketches(docs, size).withColumn("node", F.monotonically_increasing_id()), "near-sketches")
-    classes = stored(sketched.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(
-        F.min(F.struct("node", "key_a", "key_b")).alias("one"), F.min("doc_id").alias("smallest"))
-        .select("set_a", "set_b", "n_shingles", "one.*", "smallest"), "near-classes")
+    classes = (sketched.filter("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
+               .agg(F.min(F.struct("node", "key_a", "key_b")).alias("one"), F.min("doc_id").alias("smallest"))
+               .select("set_a", "set_b", "n_shingles", "one.*", "smallest"))
 
     ends = sketched.join(classes.select("node"), "node", "left_semi").select(
         "node", F.explode("bands").alias("bucket"))
@@ -212,9 +212,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
 
     pairs = buckets.filter("node <> low").select(F.col("low").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_confirmed(pairs, sets), "near-links")
-    groups = stored(connected_components(links), "near-groups")
-    more = stored(_remaining_links(buckets, groups, sets), "near-links")
-    groups = connected_components(links.unionByName(more))
+    groups = connected_components(links.unionByName(_remaining_links(buckets, links, sets)))
 
     placed = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = placed.groupBy("component").agg(F.min("smallest").alias("component_id"))
