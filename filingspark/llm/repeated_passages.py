@@ -31,7 +31,7 @@ PERIOD = 21
 COVER = (3, 6, 7, 12, 14)
 ANCHOR = WINDOW - PERIOD + 1
 CLASSES = hashing.byte_classes(hashing.SPACES, lower=False)
-_PLACES = "hash long, key_a long, place long, again boolean"
+_PLACES = "hash long, key_a long, place long"
 
 
 def _at_cover(position: np.ndarray) -> np.ndarray:
@@ -44,8 +44,8 @@ def _places(hashes: np.ndarray, key_a: np.ndarray, place: np.ndarray) -> pa.Reco
     """Rows for the search for equal hashes, merged within the batch.
 
     A hash that occurs once gives one row. One that occurs again gives a row
-    without a place, to be met by other batches, and a row per place that is
-    marked ``again``; as its answer is known, it goes by its document instead.
+    without a place, to be met by other batches, and a row per place that has
+    its document's key as hash: its answer is known, it only has to go home.
     """
     order = np.argsort(hashes)
     sorted_hashes = hashes[order]
@@ -61,8 +61,7 @@ def _places(hashes: np.ndarray, key_a: np.ndarray, place: np.ndarray) -> pa.Reco
     pad = np.zeros(len(signals), np.uint64)
     column = lambda a: pa.array(np.concatenate((a, pad)).view(np.int64), mask=missing)
     return pa.record_batch({"hash": hashing.signed(np.concatenate((key, signals))),
-                            "key_a": column(key_a), "place": column(place),
-                            "again": pa.array(np.concatenate((again, np.zeros(len(signals), bool))))})
+                            "key_a": column(key_a), "place": column(place)})
 
 
 def _document_places(batch: pa.RecordBatch, choose: Callable, length: int) -> pa.RecordBatch:
@@ -142,7 +141,7 @@ def _remaining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _repeated(places: DataFrame) -> DataFrame:
     """``key_a, key_b, places``: per document, the places whose hash occurs again."""
     return (places.withColumn("n", F.expr("count(*) over (partition by hash)"))
-            .filter("place is not null and (again or n > 1)")
+            .filter("place is not null and (hash = key_a or n > 1)")
             .groupBy("key_a", F.shiftright("place", 32).cast("int").alias("key_b"))
             .agg(F.collect_list(F.expr("cast(place & 4294967295 as int)")).alias("places")))
 
