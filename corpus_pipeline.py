@@ -37,8 +37,7 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of what is left, with a digest of the text they decode to."""
-    vocabulary = byte_bpe.default_vocabulary()
-    rows = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    rows = byte_bpe.encode_and_decode(docs, byte_bpe.default_vocabulary())
     return rows.select("doc_id", F.size("ids").alias("n_tokens"), "ids",
                        F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -1,7 +1,7 @@
 """Byte-level BPE encoding and decoding with a given vocabulary of ranks.
 
 Texts are split into pieces by the vocabulary's pattern, and each distinct
-piece of an Arrow batch is encoded once, all of them together: an inverted
+piece of a run of texts is encoded once, all of them together: an inverted
 index maps each mergeable pair to the places where it occurs, and merges are
 replayed in rank order over all pieces at once. A merge touches only its two
 neighbours, whose new pairs go back into the index. Within a piece the first
@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from filingspark.session import ship_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 NO_MERGE = np.int32(2**31 - 1)
-OUTPUT_PIECES = 1 << 20
+RUN_BYTES = 12 << 20
+OUTPUT_PIECES = 1 << 19
 
 
 class Vocabulary(NamedTuple):
@@ -102,24 +104,27 @@ class Encoder:
         rank = np.full(size, NO_MERGE, np.int32)
         rank[:-1] = self.merge_rank(token[:-1], token[1:])
 
-        places: defaultdict[int, list[int]] = defaultdict(list)
-        found = np.flatnonzero(rank != NO_MERGE)
+        # The index: where each merge was possible at first, and where it became so later.
+        found = np.flatnonzero(rank != NO_MERGE).astype(np.int32)
         found = found[np.argsort(rank[found], kind="stable")]
         ranks, cuts = np.unique(rank[found], return_index=True)
-        for r, at in zip(ranks.tolist(), np.split(found, cuts[1:]) if len(cuts) else []):
-            places[r] = at.tolist()
+        early = dict(zip(ranks.tolist(), np.split(found, cuts[1:]) if len(cuts) else []))
+        late: defaultdict[int, list[int]] = defaultdict(list)
         waiting = ranks.tolist()
         while waiting:
             now = heapq.heappop(waiting)
-            at = np.unique(np.array(places.pop(now), np.int64))
-            at = at[rank[at] == now]
+            at = np.array(late.pop(now, ()), np.int32)
+            if now in early:
+                at = np.concatenate((early.pop(now), at))
+            at = np.sort(at[rank[at] == now])
+            at = at[np.diff(at, prepend=-1) > 0]
             if not len(at):
                 continue
             own = piece[at]
             leading = np.ones(len(at), bool)
             leading[1:] = own[1:] != own[:-1]
             if not leading.all():
-                places[now] = at[~leading].tolist()
+                late[now] = at[~leading].tolist()
                 heapq.heappush(waiting, now)
                 at = at[leading]
             gone = after[at]
@@ -132,15 +137,24 @@ class Encoder:
             rank[changed] = fresh
             useful = fresh != NO_MERGE
             for r, place in zip(fresh[useful].tolist(), changed[useful].tolist()):
-                if r not in places:
+                if r not in late and r not in early:
                     heapq.heappush(waiting, r)
-                places[r].append(place)
+                late[r].append(place)
         left = np.flatnonzero((token >= 0) & (token != self.edge))
         counts = np.bincount(piece[left], minlength=len(pieces)) if len(pieces) else np.zeros(0, np.int64)
         return token[left], np.concatenate(([0], np.cumsum(counts)))
 
     def encode_texts(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Runs of texts as (first row, ids, offsets)."""
+        ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)), dtype=np.int64)
+        low = 0
+        while low < len(texts):
+            high = max(low + 1, int(np.searchsorted(ends, (ends[low - 1] if low else 0) + RUN_BYTES, "right")))
+            for row, ids, cuts in self._encode_run(texts.slice(low, high - low)):
+                yield low + row, ids, cuts
+            low = high
+
+    def _encode_run(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         class Numbers(dict):
             def __missing__(self, piece: str) -> int:
                 self[piece] = number = len(self)
@@ -166,7 +180,31 @@ class Encoder:
             row = end
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -> DataFrame:
+def _encoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    encoder = Encoder(vocabulary)
+    for batch in batches:
+        for row, ids, ends in encoder.encode_texts(batch.column("text")):
+            yield pa.record_batch({"doc_id": batch.column("doc_id").slice(row, len(ends) - 1),
+                                   "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))})
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+    text = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+    length = np.array([len(t) for t in vocabulary.tokens])
+    start = np.cumsum(length) - length
+    for batch in batches:
+        # A few rows at a time, as their bytes are put together by index.
+        for low in range(0, batch.num_rows, 256):
+            part = batch.slice(low, 256)
+            ids = np.asarray(part.column("ids").flatten())
+            counts = np.asarray(part.column("ids").value_lengths().fill_null(0))
+            ends = np.concatenate(([0], np.cumsum(length[ids])))[np.concatenate(([0], np.cumsum(counts)))]
+            joined = pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(text[spread(start[ids], length[ids])])])
+            yield part.append_column("decoded", joined)
+
+
+def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, ids``: the token ids of each row's whole text, one row per input row.
 
     Ids are those of encoding each match of the split pattern separately;
@@ -175,42 +213,39 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, id_column: str = "doc_id") -
     """
     ship_package(docs.sparkSession)
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(known.value)
-        for batch in batches:
-            for row, ids, ends in encoder.encode_texts(batch.column("text")):
-                yield pa.record_batch({"doc_id": batch.column("doc_id").slice(row, len(ends) - 1),
-                                       "ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))})
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(F.col(id_column).alias("doc_id"), "text").mapInArrow(
-        run, f"doc_id {kind}, ids array<int>")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encoded(batches, known.value), f"doc_id {kind}, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Adds ``decoded``, the bytes that ``ids`` stand for. NULL ids give no bytes; unknown ids are an error."""
+    """``doc_id, ids, decoded``: the bytes that ``ids`` stand for.
+
+    NULL or no ids give no bytes; an id that the vocabulary lacks is an error.
+    """
     ship_package(encoded.sparkSession)
     known = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(batches, known.value), f"doc_id {kind}, ids array<int>, decoded binary")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = known.value.tokens.__getitem__
-        for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                part = batch.slice(low, 256)
-                texts = [b"".join(map(token, ids or ())) for ids in part.column("ids").to_pylist()]
-                yield part.append_column("decoded", pa.array(texts, pa.binary()))
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(run, f"{schema}, decoded binary")
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """What :func:`decode` makes of :func:`encode`, in one pass through Python."""
+    ship_package(docs.sparkSession)
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, known.value), known.value),
+        f"doc_id {kind}, ids array<int>, decoded binary")
 
 
 def token_digests(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of each text, encoded and decoded again."""
-    rows = decode(encode(docs, vocabulary), vocabulary)
-    return rows.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                       F.sha2("decoded", 256).alias("decoded_sha256"))
+    return encode_and_decode(docs, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def default_vocabulary() -> Vocabulary:

@@ -2,7 +2,7 @@
 
 Splitting is defined on UTF-8 bytes, which is exact for every word class whose
 separators are ASCII: bytes of longer characters never look like ASCII. Texts
-are handled in runs of a few megabytes, so memory follows the longest text and
+are handled in runs of two megabytes, so memory follows the longest text and
 not the size of an Arrow batch. Equal words always get equal hashes; different
 words (or windows of words) share one with a chance of about 2**-64.
 """
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-RUN_BYTES = 4 << 20
+RUN_BYTES = 2 << 20
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 

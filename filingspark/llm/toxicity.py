@@ -43,7 +43,7 @@ _NOT_LETTERS = bytes([*range(0x00, 0x61), *range(0x7B, 0x80)])
 LETTERS = hashing.byte_classes(_NOT_LETTERS, lower=True)
 TOKENS = hashing.byte_classes(hashing.SPACES, lower=True)
 #: Codes of the character model: 0 between words, a-z, then groups of bytes of other letters.
-CODES = np.zeros(256, np.int64)
+CODES = np.zeros(256, np.int32)
 CODES[97:123] = np.arange(1, 27)
 CODES[128:255] = 27 + np.arange(127) % 32
 N_CODES = 59
@@ -68,7 +68,7 @@ def character_costs(docs: DataFrame) -> np.ndarray:
         total = np.zeros(N_CODES ** 3, np.int64)
         for batch in batches:
             for _, raw, _ in hashing.text_runs(batch.column("text")):
-                code = np.concatenate(([0, 0], CODES[LETTERS[raw]], [0]))
+                code = np.pad(CODES[LETTERS[raw]], (2, 1))
                 total += np.bincount((code[:-2] * N_CODES + code[1:-1]) * N_CODES + code[2:], minlength=len(total))
         found = np.flatnonzero(total)
         yield pa.record_batch({"triple": pa.array(found), "n": pa.array(total[found])})
