@@ -41,7 +41,3 @@ def parse_int_text(c: Column | str) -> Column:
     """Optional sign and digits to ``int``, NULL when not that shape or out of range."""
     src = col_of(c)
     return F.when(src.rlike(INTEGER_TEXT), src.try_cast("int"))
-
-
-def as_double(c: Column | str) -> Column:
-    return col_of(c).cast("double")

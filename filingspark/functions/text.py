@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 #   YEAR_DIR      a listing href that is exactly four digits and a slash
 #   ARCHIVE       a quarterly archive name: quarter 1-4, "T", four-digit year, ".zip" (case-sensitive)
 #   ARCHIVE_NAME  the same name as a whole text
-#   HREF          the href value of an anchor tag, quoted with ", ' or not at all
+#   HREF          the href value of an anchor tag with its quotes, read attribute by attribute
 YEAR_DIR = r"\A[0-9]{4}/\z"
 ARCHIVE = r"([1-4]T[0-9]{4}\.zip)"
 ARCHIVE_NAME = r"\A[1-4]T[0-9]{4}\.zip\z"
-HREF = r"""(?i)<a\s(?:[^>]*?\s)?href\s*=\s*["']?([^"'\s>]+)"""
+_VALUE = r"""(?:"[^"]*"|'[^']*'|[^\s"'>]+)"""
+HREF = rf"""(?i)<a(?:\s+(?!href[\s=])[^\s=>"']+(?:\s*=\s*{_VALUE})?)*\s+href\s*=\s*({_VALUE})"""
 
 # Account descriptions of claims expenses contain one of these words, in any letter case.
 CLAIMS_WORDS = ("EVENTOS", "SINISTROS")

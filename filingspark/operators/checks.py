@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filingspark.operators.joins import sized_broadcast
-
 
 def null_columns(df: DataFrame, columns: list[str]) -> Column:
     """Array of the names of ``columns`` that are NULL in the row."""
@@ -40,8 +38,8 @@ def check_primary_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def known_keys(parent: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL keys of a parent table, broadcast when measured small."""
-    return sized_broadcast(parent.select(key).filter(F.col(key).isNotNull()).distinct())
+    """Distinct non-NULL keys of a parent table."""
+    return parent.select(key).filter(F.col(key).isNotNull()).distinct()
 
 
 def missing_parent(child: DataFrame, parent: DataFrame, key: str = "cnpj") -> DataFrame:

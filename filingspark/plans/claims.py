@@ -18,7 +18,6 @@ from filingspark.functions import (MONEY_SUM, clean_cnpj, is_archive_name, is_cl
                                    is_valid_cnpj, normalize_registration, parse_amount,
                                    quarter_label, year_label)
 from filingspark.functions.periods import archive_year
-from filingspark.operators.joins import join_dimension
 from filingspark.plans import sql_text as sql
 from filingspark.sources import tables
 
@@ -72,7 +71,7 @@ def enrich_with_registry(ledger: DataFrame, registry: DataFrame) -> DataFrame:
         F.col("modalidade").alias("MODALIDADE"),
         F.col("uf").alias("UF"),
         is_valid_cnpj("cnpj").alias("CNPJ_VALIDO"))
-    joined = join_dimension(lines, reg, "registro", "left")
+    joined = lines.join(reg, "registro", "left")
     return joined.select(
         "member_name", "line_no", "REG_ANS", "Trimestre", "Ano", "valor",
         "CNPJ", "RAZAO_SOCIAL", "MODALIDADE", "UF",
@@ -126,7 +125,7 @@ def summarize_groups(stats: DataFrame, groups: DataFrame) -> DataFrame:
     k and turns the squared deviations M2 = n * var_pop into k * M2 over
     k * n - 1 degrees of freedom.
     """
-    joined = join_dimension(stats, groups, "registro")
+    joined = stats.join(groups, "registro")
     kn = F.col("k") * F.col("n")
     m2 = F.col("vp") * F.col("n")
     return joined.select(
@@ -196,7 +195,7 @@ def cnpj_expense_summary(ledger: DataFrame, registry: DataFrame) -> DataFrame:
            .filter(F.col("razao_social").isNotNull())
            .select("registro", clean_cnpj("cnpj").alias("cnpj_limpo"))
            .filter(F.col("cnpj_limpo").isNotNull() & (F.col("cnpj_limpo") != "")))
-    per_cnpj = (join_dimension(stats, reg, "registro")
+    per_cnpj = (stats.join(reg, "registro")
                 .groupBy("cnpj_limpo")
                 .agg(F.sum("s").cast(MONEY_SUM).alias("total"),
                      F.sum("n").alias("n_linhas")))
@@ -216,7 +215,7 @@ def invalid_cnpj_expenses(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     reg = (registry_rows(registry)
            .filter(F.col("razao_social").isNotNull() & ~is_valid_cnpj("cnpj"))
            .select("registro", F.col("cnpj").alias("CNPJ")))
-    return (join_dimension(stats, reg, "registro")
+    return (stats.join(reg, "registro")
             .groupBy("CNPJ")
             .agg(F.sum("n").alias("n_linhas"),
                  F.sum("s").cast(MONEY_SUM).alias("total"),
@@ -230,7 +229,7 @@ def modality_claims_summary(ledger: DataFrame, registry: DataFrame) -> DataFrame
              .agg(F.sum("valor").alias("s")))
     reg = (registry_rows(registry).filter(F.col("razao_social").isNotNull())
            .select("registro", F.col("modalidade").alias("MODALIDADE"), F.col("cnpj").alias("CNPJ")))
-    per = (join_dimension(stats, reg, "registro")
+    per = (stats.join(reg, "registro")
            .groupBy("MODALIDADE", "Ano")
            .agg(F.sum("s").cast(MONEY_SUM).alias("total"),
                 F.countDistinct("CNPJ").alias("n_operadoras")))
@@ -249,7 +248,7 @@ def unmatched_registrations(ledger: DataFrame, registry: DataFrame) -> DataFrame
                .agg(F.count(F.lit(1)).alias("n_linhas"),
                     F.sum("valor").cast(MONEY_SUM).alias("total")))
     known = registry_rows(registry).select("registro").distinct()
-    return join_dimension(per_reg, known, "registro", "left_anti")
+    return per_reg.join(known, "registro", "left_anti")
 
 
 def registry_without_filings(ledger: DataFrame, registry: DataFrame) -> DataFrame:
@@ -279,7 +278,7 @@ def registry_match_rate(ledger: DataFrame, registry: DataFrame) -> DataFrame:
                .groupBy("archive_name", "registro")
                .agg(F.count(F.lit(1)).alias("n"), F.sum("valor").alias("s")))
     known = registry_rows(registry).select("registro").distinct().withColumn("_known", F.lit(True))
-    flagged = join_dimension(per_reg, known, "registro", "left")
+    flagged = per_reg.join(known, "registro", "left")
     matched = F.coalesce(F.col("_known"), F.lit(False))
     out = (flagged.groupBy("archive_name")
            .agg(F.sum("n").alias("n_sinistros"),
@@ -344,19 +343,21 @@ def export_files(df: DataFrame, folder: str, name: str) -> dict:
 def _materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to Parquet and read it back, cutting the lineage."""
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def expense_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summary over all ledger quarters, written as a table, CSV and ZIP.
 
     Computes the summary once into Parquet under the run folder, exports it
-    from there and logs the number of summary rows. Returns the summary,
-    largest total first.
+    from there and logs the number of summary rows. The enriched lines go to
+    ``validity`` with a flag for their tax id's check digits. Returns the
+    summary, largest total first.
     """
     from filingspark.session import run_dir
 
     out = out_dir or run_dir(spark, "expense_summary")
+    enrich_with_registry_job(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/validity")
     summary = expense_summary(tables.account_lines(spark, data_dir),
                               tables.operator_registry(spark, data_dir))
     return publish_summary(summary, out)
@@ -367,7 +368,7 @@ def publish_summary(summary: DataFrame, out: str) -> DataFrame:
     import logging
 
     stored = _materialize(summary, f"{out}/summary")
-    written = export_files(stored, out, "despesas_agregadas")
+    written = export_files(sort_summary(stored), out, "despesas_agregadas")
     logging.getLogger(__name__).info("expense summary: %d operators", written["rows"])
     return sort_summary(stored)
 

@@ -39,6 +39,7 @@ def year_links(pages: DataFrame) -> DataFrame:
     base = base_page(pages)
     hrefs = base.select("url", F.explode(
         F.regexp_extract_all(visible_markup(F.col("html")), F.lit(HREF), 1)).alias("href"))
+    hrefs = hrefs.withColumn("href", F.regexp_replace("href", """\\A["']|["']\\z""", ""))
     return (hrefs.filter(F.col("href").rlike(YEAR_DIR))
             .select(F.col("href").alias("year_dir"), F.concat("url", "href").alias("url"))
             .distinct())

@@ -136,7 +136,9 @@ def approx_distinct_registrations(ledger: DataFrame, lg_config_k: int = 14) -> D
     """
     return (ledger.select("archive_name", normalize_registration("reg_ans").alias("registro"))
             .groupBy("archive_name")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("registro", lg_config_k))
+            .agg((F.hll_sketch_estimate(F.hll_sketch_agg("registro", lg_config_k))
+                  # The sketch passes over empty text, which is a registration like others.
+                  + F.coalesce(F.max((F.col("registro") == "").cast("long")), F.lit(0)))
                  .alias("n_registros_aprox")))
 
 
@@ -173,7 +175,8 @@ def loss_ratio_by_operator(ledger: DataFrame) -> DataFrame:
 def write_deduplicated_ledger(ledger: DataFrame, path: str) -> DataFrame:
     """Write the deduplicated ledger partitioned by archive and read it back."""
     dedupe_account_lines(ledger).write.mode("errorifexists").partitionBy("archive_name").parquet(path)
-    return ledger.sparkSession.read.parquet(path).select(*LEDGER_COLUMNS)
+    return (ledger.sparkSession.read.schema(ledger.select(*LEDGER_COLUMNS).schema).parquet(path)
+            .select(*LEDGER_COLUMNS))
 
 
 # ---------------------------------------------------------------------------

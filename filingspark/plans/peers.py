@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.functions import quarter_index
-from filingspark.operators.joins import join_dimension
 from filingspark.sources import tables
 
 
@@ -52,7 +51,7 @@ def operator_expense_clusters(facts: DataFrame, operators: DataFrame, k: int = 4
     clustered = model.transform(data).select("cnpj", F.col("cluster").cast("int"),
                                              "n_trimestres", "total")
     names = operators.groupBy("cnpj").agg(F.min("razao_social").alias("razao_social"))
-    return (join_dimension(clustered, names, "cnpj", "left")
+    return (clustered.join(names, "cnpj", "left")
             .select("cnpj", "razao_social", "cluster", "n_trimestres", "total"))
 
 

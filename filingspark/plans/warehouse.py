@@ -26,7 +26,6 @@ from filingspark.functions import (MONEY, archive_quarter, archive_year, clean_c
 from filingspark.functions.amounts import INTEGER_TEXT, POINT_DECIMAL
 from filingspark.operators import checks
 from filingspark.operators.ids import assign_ids
-from filingspark.operators.joins import join_dimension
 from filingspark.plans.claims import (SUMMARY_KEYS, registration_stats, registry_rows,
                                       summary_groups)
 from filingspark.plans import sql_text as sql
@@ -92,7 +91,7 @@ def fact_rows_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
     """Projected claims lines linked through their registration to every registry tax id.
 
     This join is per line, so it cannot be pre-aggregated; the registry is
-    broadcast when measured small, otherwise adaptive execution splits the
+    broadcast when it is small, otherwise adaptive execution splits the
     partitions of registrations that file many lines.
     """
     lines = (claims.filter(is_archive_name("archive_name") & F.col("registro").isNotNull())
@@ -102,7 +101,7 @@ def fact_rows_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
                      F.col("valor").alias("valor_despesas"),
                      "member_name", "line_no"))
     reg = registry_rows(registry).select("registro", clean_cnpj("cnpj").alias("cnpj"))
-    joined = join_dimension(lines, reg, "registro")
+    joined = lines.join(reg, "registro")
     return joined.filter(F.col("cnpj").isNotNull() & (F.col("cnpj") != "")
                          & F.col("valor_despesas").isNotNull())
 
@@ -122,9 +121,14 @@ def build_expense_facts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 def aggregates_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
     """Summary table rows from projected claims lines (see :func:`build_expense_aggregates`)."""
+    return full_aggregates(claims, registry).drop("total_completo")
+
+
+def full_aggregates(claims: DataFrame, registry: DataFrame) -> DataFrame:
+    """Summary table rows with ``total_completo``, the total whatever its size."""
     positive = claims.filter(F.col("registro").isNotNull() & (F.col("valor") > 0))
     stats = registration_stats(positive.select("registro", "valor"))
-    joined = join_dimension(stats, summary_groups(registry), "registro")
+    joined = stats.join(summary_groups(registry), "registro")
     total = (F.col("s") * F.col("k"))
     per = joined.select(*SUMMARY_KEYS, total.alias("_total"),
                         (F.col("s") * 100).cast("decimal(38,0)").alias("_c"), F.col("n").alias("_n"))
@@ -137,7 +141,7 @@ def aggregates_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
     order = [F.col("_sort").desc()] + [F.col(c).asc_nulls_last() for c in SUMMARY_KEYS]
     with_ids = assign_ids(shaped, order)
     return with_ids.select("id", clean_cnpj("cnpj").alias("cnpj"), "uf",
-                           "total_despesas", "media_despesas")
+                           "total_despesas", "media_despesas", F.col("_sort").alias("total_completo"))
 
 
 def build_expense_aggregates(ledger: DataFrame, registry: DataFrame) -> DataFrame:
@@ -286,7 +290,7 @@ def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> D
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def build_operator_dimension_job(spark: SparkSession, data_dir: str,
@@ -348,8 +352,10 @@ def load_expense_file_job(spark: SparkSession, data_dir: str, out_dir: str | Non
     valid = classified.filter(F.col("rule").isNull()).select(
         "load_file", "line_no", "cnpj", F.col("_ano").alias("ano"),
         F.col("_tri").alias("trimestre"), F.col("_valor").alias("valor_despesas"))
-    valid.write.mode("append").partitionBy("ano", "trimestre").parquet(f"{out}/facts")
-    return spark.read.parquet(f"{out}/facts").select(*valid.columns)
+    # A rebalance by period gives each period few files, and splits large ones.
+    (valid.hint("rebalance", "ano", "trimestre").write.mode("append")
+     .partitionBy("ano", "trimestre").parquet(f"{out}/facts"))
+    return spark.read.schema(valid.schema).parquet(f"{out}/facts").select(*valid.columns)
 
 
 def quarantine_expense_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +431,7 @@ class FactTable:
                 [], "id bigint, cnpj string, ano int, trimestre int, valor_despesas decimal(15,2)")
         committed = self.log().select("batch").distinct()
         rows = self.spark.read.parquet(self.rows_path)
-        return rows.join(F.broadcast(committed), "batch", "left_semi").select(*FACT_COLUMNS)
+        return rows.join(committed, "batch", "left_semi").select(*FACT_COLUMNS)
 
     def append(self, rows: DataFrame, load_files: DataFrame) -> str:
         import uuid
@@ -449,7 +455,7 @@ def merge_expense_loads(table: FactTable, base_facts: DataFrame, loads: DataFram
         table.append(base_facts, base_facts.sparkSession.createDataFrame(
             [("base",)], "load_file string"))
     merged = table.log().select("load_file").distinct()
-    new = loads.join(F.broadcast(merged), "load_file", "left_anti")
+    new = loads.join(merged, "load_file", "left_anti")
     valid = load_expense_file(new, operators)
     if valid.limit(1).count() == 0:
         return table.read()
@@ -483,100 +489,82 @@ def write_warehouse_table(df: DataFrame, out_dir: str, table: str) -> str:
     path = f"{out_dir}/{table}"
     writer = df.write.mode("errorifexists")
     if TABLE_PARTITIONS[table]:
-        writer = writer.partitionBy(*TABLE_PARTITIONS[table])
+        # Sorted by tax id within each period, so that a lookup skips most row groups.
+        keys = TABLE_PARTITIONS[table]
+        writer = df.sortWithinPartitions(*keys, "cnpj").write.mode("errorifexists").partitionBy(*keys)
     writer.parquet(path)
     return path
 
 
-def fact_rule_rows(facts: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Fact rule breaches in one pass over the facts: ``tabela, regra, chave`` rows.
+def with_fact_rules(facts: DataFrame, dimension: DataFrame) -> DataFrame:
+    """``facts`` with ``regras``, the rules that each row breaks.
 
     A row breaks ``not_null`` when a required column is NULL, ``range`` when
     its quarter lies outside 1..4 and ``foreign_key`` when its tax id is not
-    in the dimension; a row breaking several rules yields one row per rule.
+    in the dimension.
     """
-    flagged = checks.with_parent_flag(facts.select("id", "cnpj", "ano", "trimestre",
-                                                   "valor_despesas"), dimension, "cnpj")
-    null = F.lit(False)
-    for c in ["cnpj", "ano", "trimestre", "valor_despesas"]:
-        null = null | F.col(c).isNull()
+    required = checks.null_columns(facts, ["cnpj", "ano", "trimestre", "valor_despesas"])
     broken = F.array_compact(F.array(
-        F.when(null, F.lit("not_null")),
+        F.when(F.size(required) > 0, F.lit("not_null")),
         F.when(F.col("trimestre").isNotNull() & ~F.col("trimestre").between(1, 4), F.lit("range")),
         F.when(F.col("cnpj").isNotNull() & ~F.col("_known"), F.lit("foreign_key"))))
-    return flagged.select(F.lit("despesas_consolidadas").alias("tabela"),
-                          F.explode(broken).alias("regra"), F.col("id").cast("string").alias("chave"))
-
-
-def warehouse_violations(dimension: DataFrame, facts: DataFrame, aggregates: DataFrame) -> DataFrame:
-    """Every rule breach across the three tables as ``tabela, regra, chave`` rows."""
-    def rows(df, table, rule, key):
-        return df.select(F.lit(table).alias("tabela"), F.lit(rule).alias("regra"),
-                         F.col(key).cast("string").alias("chave"))
-
-    parts = [
-        rows(checks.check_not_null(dimension, ["cnpj", "razao_social"], "operadoras", "cnpj"),
-             "operadoras", "not_null", "chave"),
-        rows(duplicate_operator_keys(dimension), "operadoras", "primary_key", "cnpj"),
-        rows(dimension.filter((F.length("cnpj") > CNPJ_MAX) | (F.length("uf") > UF_MAX)),
-             "operadoras", "type", "cnpj"),
-        fact_rule_rows(facts, dimension),
-        rows(checks.check_not_null(aggregates, ["cnpj", "total_despesas", "media_despesas"],
-                                   "despesas_agregadas", "id"),
-             "despesas_agregadas", "not_null_or_type", "chave"),
-        rows(checks.missing_parent(aggregates.select("id", "cnpj"), dimension, "cnpj"),
-             "despesas_agregadas", "foreign_key", "id"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (checks.with_parent_flag(facts, dimension, "cnpj")
+            .select(*facts.columns, broken.alias("regras")))
+
+
+def with_summary_rules(aggregates: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Summary rows with ``regras``: a missing or oversized value, or a tax id without an operator."""
+    required = checks.null_columns(aggregates, ["cnpj", "total_despesas", "media_despesas"])
+    broken = F.array_compact(F.array(
+        F.when(F.size(required) > 0, F.lit("not_null_or_type")),
+        F.when(F.col("cnpj").isNotNull() & ~F.col("_known"), F.lit("foreign_key"))))
+    return (checks.with_parent_flag(aggregates, dimension, "cnpj")
+            .select(*aggregates.columns, broken.alias("regras")))
 
 
 def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame, out_dir: str,
                    on_error: str = "quarantine", claims: DataFrame | None = None) -> DataFrame:
     """Build, check and write ``operadoras``, ``despesas_consolidadas`` and ``despesas_agregadas``.
 
-    The three tables are staged (checkpointed) and checked before any table
-    is written. With ``on_error="fail"`` any breach raises :class:`LoadError`
-    and nothing is written; with ``"quarantine"`` offending fact and summary
-    rows are written to ``quarantine`` with their rule and the rest is loaded.
+    Facts and summaries are staged once as Parquet, each row with the rules it
+    breaks, before any table is written. With ``on_error="fail"`` any broken
+    rule raises :class:`LoadError` and no table is written; with
+    ``"quarantine"`` the rows that break one go to ``quarantine/<table>``, whole
+    and with their rules, and the rest is loaded. A summary value too large for
+    its column is NULL there and stays readable in ``total_completo``.
     Returns one report row per table: rows loaded and rows set aside.
     ``claims`` may pass in an already stored :func:`projected_claims` of the
     ledger, so a caller that needs it too reads the ledger once.
     """
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    from filingspark.session import checkpoint_root
+    from filingspark.session import run_dir
 
-    checkpoint_root(spark)
-    dimension = build_operator_dimension(registry).checkpoint(eager=True)
+    staging = run_dir(spark, "warehouse_staging")
+    dimension = _write(build_operator_dimension(registry), f"{staging}/operadoras")
+    rejects = _write(rejected_operators(registry), f"{staging}/rejeitadas")
     if claims is None:
-        claims = projected_claims(ledger).checkpoint(eager=True)
-    facts = assign_ids(fact_rows_from_claims(claims, registry), FACT_ORDER) \
-        .select(*FACT_COLUMNS).checkpoint(eager=True)
-    aggregates = aggregates_from_claims(claims, registry).checkpoint(eager=True)
-    bad = warehouse_violations(dimension, facts, aggregates).checkpoint(eager=True)
-    n_bad = bad.count()
-    if n_bad and on_error == "fail":
-        sample = [tuple(r) for r in bad.limit(5).collect()]
-        raise LoadError(f"{n_bad} rule violations, for example {sample}")
-    # Rows set aside (a row breaking several rules is set aside once).
-    bad_facts = bad.filter(F.col("tabela") == "despesas_consolidadas").select(
-        F.col("chave").cast("long").alias("id")).distinct()
-    bad_aggs = bad.filter(F.col("tabela") == "despesas_agregadas").select(
-        F.col("chave").cast("long").alias("id")).distinct()
-    rejects = rejected_operators(registry)
-    rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/operadoras")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/violations")
+        claims = projected_claims(ledger)
+    facts = assign_ids(fact_rows_from_claims(claims, registry), FACT_ORDER).select(*FACT_COLUMNS)
+    staged = {
+        "despesas_consolidadas": _write(with_fact_rules(facts, dimension), f"{staging}/facts"),
+        "despesas_agregadas": _write(with_summary_rules(full_aggregates(claims, registry), dimension),
+                                     f"{staging}/aggregates"),
+    }
+    counts = {name: df.agg(F.count_if(F.size("regras") == 0).alias("good"),
+                           F.count_if(F.size("regras") > 0).alias("bad")).first()
+              for name, df in staged.items()}
+    if on_error == "fail" and any(c.bad for c in counts.values()):
+        sample = [tuple(r) for df in staged.values() for r in df.filter(F.size("regras") > 0).limit(3).collect()]
+        raise LoadError(f"{sum(c.bad for c in counts.values())} rows break a rule, for example {sample}")
     write_warehouse_table(dimension, out_dir, "operadoras")
-    write_warehouse_table(facts.join(bad_facts, "id", "left_anti"), out_dir, "despesas_consolidadas")
-    write_warehouse_table(aggregates.join(bad_aggs, "id", "left_anti"), out_dir, "despesas_agregadas")
-    report = []
-    for name, rejected in [("operadoras", rejects), ("despesas_consolidadas", bad_facts),
-                           ("despesas_agregadas", bad_aggs)]:
-        loaded = spark.read.parquet(f"{out_dir}/{name}").count()
-        report.append((name, f"{out_dir}/{name}", loaded, rejected.count()))
+    rejects.write.mode("errorifexists").parquet(f"{out_dir}/quarantine/operadoras")
+    report = [("operadoras", f"{out_dir}/operadoras", dimension.count(), rejects.count())]
+    for name, df in staged.items():
+        df.filter(F.size("regras") > 0).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
+        good = df.filter(F.size("regras") == 0).drop("regras", "total_completo")
+        write_warehouse_table(good, out_dir, name)
+        report.append((name, f"{out_dir}/{name}", counts[name].good, counts[name].bad))
     return spark.createDataFrame(report, "tabela string, caminho string, linhas bigint, rejeitadas bigint")
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from filingspark.functions.text import strip_space
-
 BOM = "\ufeff"
 # Options shared by every ';' file these jobs read or write.
 SEMICOLON_CSV = {"sep": ";", "header": "true", "quote": '"', "escape": '"'}
+# How values are written: as they are, with NULL as an empty field.
+TEXT_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "",
+                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A value no load file contains, so a quoted empty field stays an empty text.
 UNUSED_NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
@@ -81,20 +82,11 @@ def write_csv_bom(df: DataFrame, path: str, mode: str = "errorifexists") -> None
     out = plain_numbers(df)
     first = out.columns[0]
     (out.withColumnRenamed(first, BOM + first)
-        .write.mode(mode).options(**SEMICOLON_CSV)
-        .option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("nullValue", "")
+        .write.mode(mode).options(**TEXT_OPTIONS)
+        .option("header", "true").option("encoding", "UTF-8")
         .csv(path))
 
 
-def strip_text_columns(df: DataFrame) -> DataFrame:
-    """Strip Unicode whitespace from every text column."""
-    return df.select(*[strip_space(f.name).alias(f.name) if isinstance(f.dataType, T.StringType)
-                       else F.col(f.name) for f in df.schema.fields])
-
-
 # Registry report columns the jobs use; the key column has had two names.
 REGISTRY_KEYS = ("REGISTRO_OPERADORA", "REGISTRO_ANS")
 REGISTRY_ATTRIBUTES = ("CNPJ", "RAZAO_SOCIAL", "NOME_FANTASIA", "MODALIDADE", "UF")

@@ -52,7 +52,7 @@ def split_fields(line: Column | str) -> Column:
 
 def header_names(header_line: Column | str) -> Column:
     """Header names unquoted, stripped and upper-cased, in file order."""
-    return F.transform(split_fields(header_line), lambda h: F.upper(strip_space(unquote(h))))
+    return F.transform(split_fields(header_line), lambda h: F.coalesce(F.upper(strip_space(unquote(h))), F.lit("")))
 
 
 def field_by_name(fields: Column, columns: Column, name: str) -> Column:

@@ -27,21 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Give a scan that arrives in fewer splits than cores one partition per core.
-
-    A large table comes in many splits and is returned unchanged. A small one
-    stored in a few row groups would otherwise filter and parse its rows on a
-    few cores only; a round-robin repartition spreads that row-wise work.
-    Filters and column pruning still reach the scan below the repartition.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def account_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed ledger, the largest table; its row-wise parsing is the heaviest work."""
-    return spread_small_scan(read_table(spark, data_dir, ACCOUNT_LINES))
+    """The landed ledger, the largest table."""
+    return read_table(spark, data_dir, ACCOUNT_LINES)
 
 
 def operator_registry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,28 @@
 
 A micro-batch can run again after a restart (its output written, its
 progress not yet saved). Each run of a batch writes its rows to a fresh
-folder ``data/<name>/batch=<tag>``; the batch becomes visible when a row
-``(batch_id, tag)`` is appended to the commit log, and readers see exactly
-one committed tag per batch id. Rows of an interrupted run are never read,
-and nothing is deleted.
+folder ``data/<name>/batch=<tag>``; the batch becomes visible when its row is
+appended to the commit log. The log knows a batch by the stream's id and the
+batch id, so streams with checkpoints of their own can feed one table. A batch
+that is in the log is never written again. Rows of an interrupted run are
+never read, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = "batch_id bigint, batch string"
+LOG_SCHEMA = "stream string, batch_id bigint, batch string, committed_at timestamp"
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream and keeps in its checkpoint folder."""
+    text = spark.read.text(f"{checkpoint.rstrip('/')}/metadata")
+    return text.select(F.get_json_object("value", "$.id")).first()[0]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -39,7 +46,12 @@ class CommittedBatches:
         self.path = path.rstrip("/")
         self.log_path = f"{self.path}/_commits"
 
-    def write(self, batch_id: int, outputs: dict[str, DataFrame],
+    def has(self, stream: str, batch_id: int) -> bool:
+        """Whether the batch is committed, so that running it again must change nothing."""
+        return not self.committed().filter(
+            (F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty()
+
+    def write(self, stream: str, batch_id: int, outputs: dict[str, DataFrame],
               partition_by: dict[str, list[str]] | None = None) -> str:
         tag = f"{batch_id:012d}-{uuid.uuid4().hex[:12]}"
         for name, df in outputs.items():
@@ -48,17 +60,16 @@ class CommittedBatches:
             if cols:
                 writer = writer.partitionBy(*cols)
             writer.parquet(f"{self.path}/data/{name}/batch={tag}")
-        (self.spark.createDataFrame([(batch_id, tag)], LOG_SCHEMA)
+        (self.spark.range(1).select(F.lit(stream).alias("stream"), F.lit(batch_id).cast("bigint").alias("batch_id"),
+                                    F.lit(tag).alias("batch"), F.current_timestamp().alias("committed_at"))
          .write.mode("append").parquet(self.log_path))
         return tag
 
     def committed(self) -> DataFrame:
-        """One committed tag per batch id (the last written, by tag order)."""
+        """One row per committed batch."""
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        log = self.spark.read.parquet(self.log_path)
-        w = Window.partitionBy("batch_id").orderBy(F.col("batch").desc())
-        return log.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r")
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
     def read(self, name: str, schema: T.StructType,
              partition_columns: list[T.StructField] | None = None) -> DataFrame:
@@ -67,7 +78,7 @@ class CommittedBatches:
         visible = T.StructType(list(schema.fields) + list(partition_columns or []))
         if not path_exists(self.spark, folder):
             return self.spark.createDataFrame([], visible)
-        full = T.StructType(list(visible.fields) + [T.StructField("batch", T.StringType())])
+        full = T.StructType([f for f in visible.fields if f.name != "batch"]
+                            + [T.StructField("batch", T.StringType())])
         rows = self.spark.read.schema(full).option("basePath", folder).parquet(folder)
-        tags = F.broadcast(self.committed().select("batch"))
-        return rows.join(tags, "batch", "left_semi").select(*visible.fieldNames())
+        return rows.join(self.committed().select("batch"), "batch", "left_semi").select(*visible.fieldNames())

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from filingspark.functions import MONEY_SUM, is_claims, normalize_registration, parse_amount
 from filingspark.plans.ledger import LEDGER_COLUMNS
 from filingspark.sources import members, tables
-from filingspark.streaming.commits import CommittedBatches, is_directory
+from filingspark.streaming.commits import CommittedBatches, is_directory, stream_id
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("archive_name", T.StringType()),
@@ -34,10 +34,6 @@ TOTALS_SCHEMA = T.StructType([
 ])
 
 
-# Batches touching at most this many member files also prune committed lines by member.
-MEMBER_PRUNING_LIMIT = 1000
-
-
 def read_stream(spark: SparkSession, path: str, max_files: int | None = None,
                 schema: T.StructType | None = None) -> DataFrame:
     """File stream over the Parquet files at ``path`` (a folder, or one file)."""
@@ -70,9 +66,9 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
     The table is partitioned by archive and each batch is written sorted by
     member and line, so the filter on the batch's archives prunes partitions
     and the filter on its members lets the Parquet reader skip row groups.
-    Only the batch's distinct archive names, and member names when there
-    are at most ``MEMBER_PRUNING_LIMIT`` of them, reach the driver; the
-    filters only prune reads, the anti-join decides what is new.
+    Only the batch's distinct archive names and its first and last member name
+    reach the driver; the filters only prune reads, the anti-join decides what
+    is new. A batch that was committed before a stop is not written again.
     """
     table = CommittedBatches(spark, target)
     schema = spark.read.parquet(source).select(*LEDGER_COLUMNS).schema
@@ -83,18 +79,22 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
         return table.read("lines", row_schema, archive).select(*LEDGER_COLUMNS)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select(*LEDGER_COLUMNS).distinct()
+        stream = stream_id(spark, checkpoint)
+        if table.has(stream, batch_id):
+            return
+        fresh = batch.select(*LEDGER_COLUMNS).distinct().persist()
         archives = [r.archive_name for r in fresh.select("archive_name").distinct().collect()]
-        seen = existing().filter(F.col("archive_name").isin(archives))
-        members = fresh.select("member_name").distinct().limit(MEMBER_PRUNING_LIMIT + 1).collect()
-        if len(members) <= MEMBER_PRUNING_LIMIT:
-            # A batch touching few members also skips row groups of other members.
-            seen = seen.filter(F.col("member_name").isin([r.member_name for r in members]))
+        first, last = fresh.agg(F.min("member_name"), F.max("member_name")).first()
+        seen = existing().filter(
+            (F.col("archive_name").isin([a for a in archives if a is not None])
+             | (F.col("archive_name").isNull() if None in archives else F.lit(False)))
+            & (F.col("member_name").between(first, last) | F.col("member_name").isNull()))
         cond = [fresh[c].eqNullSafe(seen[c]) for c in LEDGER_COLUMNS]
         keys = ["archive_name", "member_name", "line_no"]
         new = (fresh.join(seen, cond, "left_anti")
                .repartitionByRange(*keys).sortWithinPartitions(*keys))
-        table.write(batch_id, {"lines": new}, {"lines": ["archive_name"]})
+        table.write(stream, batch_id, {"lines": new}, {"lines": ["archive_name"]})
+        fresh.unpersist()
 
     query = (read_stream(spark, source, max_files, schema).writeStream
              .foreachBatch(on_batch).option("checkpointLocation", checkpoint)
@@ -114,7 +114,7 @@ def claims_totals(spark: SparkSession, source: str, target: str, checkpoint: str
     There is no watermark: a restatement that lands months after its archive
     still updates that archive's totals. State holds one row per (archive,
     registration), which grows with filers, not with lines. Every batch
-    writes the full current result as a new committed snapshot.
+    writes the totals that it changed; the last one of each key counts.
     """
     table = CommittedBatches(spark, target)
     lines = read_stream(spark, source, max_files)
@@ -128,22 +128,24 @@ def claims_totals(spark: SparkSession, source: str, target: str, checkpoint: str
                    F.max("received_at").alias("ultima_chegada")))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, {"totals": batch})
+        stream = stream_id(spark, checkpoint)
+        if not table.has(stream, batch_id):
+            table.write(stream, batch_id, {"totals": batch})
 
-    query = (totals.writeStream.outputMode("complete").foreachBatch(on_batch)
+    query = (totals.writeStream.outputMode("update").foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(query)
-    return latest_snapshot(table)
+    return latest_totals(table)
 
 
-def latest_snapshot(table: CommittedBatches) -> DataFrame:
-    """The totals written by the newest committed batch."""
-    spark = table.spark
-    last = table.committed().orderBy(F.col("batch_id").desc()).limit(1).collect()
-    if not last:
-        return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(
-        f"{table.path}/data/totals/batch={last[0].batch}")
+def latest_totals(table: CommittedBatches) -> DataFrame:
+    """Each key's totals as the newest committed batch that changed them wrote them."""
+    keys = ["archive_name", "registro"]
+    values = [f.name for f in TOTALS_SCHEMA if f.name not in keys]
+    rows = table.read("totals", TOTALS_SCHEMA, [T.StructField("batch", T.StringType())])
+    newest = F.max_by(F.struct(*values), F.struct("committed_at", "batch_id")).alias("newest")
+    return (rows.join(table.committed(), "batch").groupBy(*keys).agg(newest)
+            .select(*keys, *[F.col(f"newest.{v}") for v in values]))
 
 
 # ---------------------------------------------------------------------------
@@ -183,13 +185,16 @@ def load_expense_files(spark: SparkSession, source: str, operators: DataFrame, t
     keys = operators.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stream = stream_id(spark, checkpoint)
+        if table.has(stream, batch_id):
+            return
         classified = warehouse.classified_loads(batch, keys).cache()
         valid = classified.filter(F.col("rule").isNull()).select(
             "load_file", "line_no", "cnpj", F.col("_ano").alias("ano"),
             F.col("_tri").alias("trimestre"), F.col("_valor").alias("valor_despesas"))
         bad = classified.filter(F.col("rule").isNotNull()).select(
             "load_file", "line_no", "cnpj", "ano", "trimestre", "valor_despesas", "rule")
-        table.write(batch_id, {"facts": valid, "quarantine": bad})
+        table.write(stream, batch_id, {"facts": valid, "quarantine": bad})
         classified.unpersist()
 
     query = (read_stream(spark, source, max_files).writeStream.foreachBatch(on_batch)

@@ -240,7 +240,7 @@ def test_zip_and_bom_sinks(spark, scratch_dir):
         assert z.namelist() == ["out.csv"]
         assert z.getinfo("out.csv").compress_type == zipfile.ZIP_DEFLATED
         text = z.read("out.csv").decode("utf-8")
-    assert text.startswith("\ufeffc1;c2;c3;v\r\n")
+    assert text.encode("utf-8") == raw
     back = list(__import__("csv").reader(io.StringIO(text.lstrip("\ufeff")), delimiter=";"))
     assert back[1][:3] == ["a;b", 'say "hi"', "ção"]
 

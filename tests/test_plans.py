@@ -57,17 +57,15 @@ def test_archive_filter_reaches_the_scan(spark, sf001):
     assert re.search(r"PushedFilters: \[[^\]]*In\(archive_name", text), text
 
 
-def test_dimension_beyond_bound_is_not_broadcast(spark, sf001):
+def test_large_dimension_is_not_broadcast(spark, sf001):
     ledger, registry = tables.account_lines(spark, sf001), tables.operator_registry(spark, sf001)
     small = sorted(map(tuple, claims.expense_summary(ledger, registry).collect()))
-    spark.conf.set("filingspark.broadcast.maxRows", "0")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = claims.expense_summary(ledger, registry)
         text = df._jdf.queryExecution().sparkPlan().toString()
         large = sorted(map(tuple, df.collect()))
     finally:
-        spark.conf.unset("filingspark.broadcast.maxRows")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastExchange" not in text and "SortMergeJoin" in text
     assert [r[:6] for r in large] == [r[:6] for r in small]

@@ -113,3 +113,29 @@ def test_merge_twice_appends_once(spark, sf001, scratch_dir):
     assert len(first) == facts.count() + valid
     top = facts.agg(F.max("id")).collect()[0][0]
     assert sorted(r.id for r in first if r.id > top) == list(range(top + 1, top + valid + 1))
+
+
+def test_a_committed_batch_is_not_written_again(spark, ledger_pieces, scratch_dir):
+    lines, landing, pieces = ledger_pieces
+    target, ckpt = os.path.join(scratch_dir, "replayed"), os.path.join(scratch_dir, "ckpt-replay")
+    for i, p in enumerate(pieces):
+        shutil.copy(p, os.path.join(landing, f"p{i}.parquet"))
+    jobs.ingest_account_lines(spark, landing, target, ckpt, max_files=2)
+    # As if the stream had stopped between the table's commit and its own.
+    last = max(glob.glob(os.path.join(ckpt, "commits", "[0-9]*")), key=lambda p: int(os.path.basename(p)))
+    os.remove(last)
+    os.remove(os.path.join(ckpt, "commits", f".{os.path.basename(last)}.crc"))
+    result = jobs.ingest_account_lines(spark, landing, target, ckpt, max_files=2)
+    same_rows(result, ledger.dedupe_account_lines(lines))
+
+
+def test_two_streams_feed_one_table(spark, ledger_pieces, scratch_dir):
+    lines, landing, pieces = ledger_pieces
+    other = os.path.join(scratch_dir, "landing2")
+    os.makedirs(other)
+    for i, p in enumerate(pieces):
+        shutil.copy(p, os.path.join(landing if i < 2 else other, f"p{i}.parquet"))
+    target = os.path.join(scratch_dir, "shared")
+    jobs.ingest_account_lines(spark, landing, target, os.path.join(scratch_dir, "one"))
+    result = jobs.ingest_account_lines(spark, other, target, os.path.join(scratch_dir, "two"))
+    same_rows(result, ledger.dedupe_account_lines(lines))
