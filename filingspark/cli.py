@@ -10,12 +10,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from filingspark.plans import (analytics, claims, consolidation, discovery, ledger, peers,
-                               refresh, registry, warehouse)
+from filingspark.plans import (accounts, analytics, claims, consolidation, discovery, ledger, peers,
+                               refresh, registry, snapshots, warehouse)
 from filingspark.streaming import jobs as streaming
 
-MODULES = (analytics, claims, consolidation, discovery, ledger, peers, refresh, registry,
-           warehouse, streaming)
+MODULES = (accounts, analytics, claims, consolidation, discovery, ledger, peers, refresh, registry,
+           snapshots, warehouse, streaming)
 
 
 def available_jobs() -> dict:

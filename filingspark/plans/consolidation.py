@@ -49,14 +49,15 @@ def consolidate_from_portal(pages: DataFrame, n: int = 3, timeout: float = 60.0,
     """Consolidated claims ledger straight from the portal: fetch, unpack, read.
 
     The newest ``n`` archive URLs are fetched in parallel tasks, unpacked
-    into member rows archive by archive, and read like stored members. An
-    archive that cannot be fetched contributes no rows; its error is in the
-    fetch result (see :func:`filingspark.plans.discovery.fetch_urls`).
+    into member rows archive by archive, and read like stored members. If an
+    archive cannot be fetched, the job fails with its URL and error.
     """
     from filingspark.plans.discovery import fetch_urls
     from filingspark.sources.archives import unpack_archives
 
     fetched = fetch_urls(latest_quarters(pages, n), timeout=timeout, attempts=attempts)
+    failed = F.raise_error(F.concat(F.lit("cannot fetch "), "url", F.lit(": "), "error"))
+    fetched = fetched.withColumn("content", F.when(F.col("error").isNotNull(), failed).otherwise(F.col("content")))
     return consolidate_members(unpack_archives(fetched, location="url"))
 
 

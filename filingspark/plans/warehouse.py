@@ -577,6 +577,21 @@ def load_warehouse_job(spark: SparkSession, data_dir: str, out_dir: str | None =
                           out_dir or run_dir(spark, "warehouse"))
 
 
+def index_warehouse_tables_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store facts and operators in the order of their lookups; returns the stored facts.
+
+    Facts lie in a folder per year and quarter, sorted by tax id; operators are
+    sorted by state. Readers then skip the row groups that a lookup cannot match.
+    """
+    from filingspark.session import run_dir
+
+    out = out_dir or run_dir(spark, "indexed_tables")
+    facts, ops = tables.expense_facts(spark, data_dir), tables.plan_operators(spark, data_dir)
+    ops.repartitionByRange("uf").sortWithinPartitions("uf").write.mode("errorifexists").parquet(f"{out}/operadoras")
+    path = write_warehouse_table(facts.repartitionByRange("ano", "trimestre", "cnpj"), out, "despesas_consolidadas")
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
+
+
 # ---------------------------------------------------------------------------
 # Loading the three tables from ';' CSV load files
 # ---------------------------------------------------------------------------

@@ -17,6 +17,7 @@ OPERATOR_REGISTRY = "operator_registry"
 PLAN_OPERATORS = "plan_operators"
 EXPENSE_FACTS = "expense_facts"
 EXPENSE_LOADS = "expense_loads"
+REGISTRY_SNAPSHOTS = "registry_snapshots"
 
 
 def table_path(data_dir: str, name: str) -> str:
