@@ -175,6 +175,34 @@ def upsert_operator_dimension(dimension: DataFrame, registry: DataFrame) -> Data
     return merged.unionByName(untouched)
 
 
+REPORT_COLUMNS = ["cnpj", "razao_social", "nome_fantasia", "modalidade", "cidade", "uf", "data_registro_ans"]
+
+
+def import_registry_report(spark: SparkSession, report: str, table: str) -> DataFrame:
+    """Load the regulator's operator report into a new registry table and return it.
+
+    ``report`` is a Latin-1 ``;`` CSV file or folder with a header. Columns are
+    bound by name, whatever their case, order and outer spaces; further columns
+    are dropped and missing ones are NULL. Values stay as written, except that
+    the registration is normalized and an empty field is NULL. A report without
+    a registration column is an error, and no table is written.
+    """
+    from filingspark.sources.csv import REGISTRY_KEYS, scan_registry_csv
+
+    rows = scan_registry_csv(spark, report)
+    key = next((k for k in REGISTRY_KEYS if k in rows.columns), None)
+    if key is None:
+        raise ValueError(f"{report} has none of the columns {', '.join(REGISTRY_KEYS)}")
+
+    def column(name: str):
+        return F.nullif(name.upper(), F.lit("")) if name.upper() in rows.columns else F.lit(None).cast("string")
+
+    loaded = rows.select(normalize_registration(F.nullif(key, F.lit(""))).alias("registro_operadora"),
+                         *[column(c).alias(c) for c in REPORT_COLUMNS])
+    loaded.write.mode("errorifexists").parquet(table)
+    return spark.read.schema(loaded.schema).parquet(table)
+
+
 def operator_entity_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return operator_entity_groups(tables.operator_registry(spark, data_dir))
 

@@ -90,3 +90,20 @@ def test_indexed_facts_keep_every_row(spark, sf001):
     facts = tables.expense_facts(spark, sf001)
     stored = warehouse.index_warehouse_tables_job(spark, sf001)
     assert facts.exceptAll(stored).isEmpty() and stored.count() == facts.count()
+
+
+def test_registry_report_binds_columns_by_name(spark, scratch_dir):
+    import pytest
+
+    from filingspark.plans.registry import import_registry_report
+
+    # A made-up report with reordered columns, odd header text and one column too many.
+    with open(f"{scratch_dir}/report.csv", "wb") as out:
+        out.write(' uf ;Registro_ANS;OUTRA;RAZAO_SOCIAL;cnpj\n SP;12.0;x;"São ""A""; B";001\n;13;;NA;""\n'.encode("latin-1"))
+    table = import_registry_report(spark, f"{scratch_dir}/report.csv", f"{scratch_dir}/registry")
+    assert rows(table, "registro_operadora", "uf", "razao_social", "cnpj", "cidade") == [
+        ("12", " SP", 'São "A"; B', "001", None), ("13", None, "NA", None, None)]
+    with open(f"{scratch_dir}/other.csv", "w") as out:
+        out.write("uf;cnpj\nSP;1\n")
+    with pytest.raises(ValueError):
+        import_registry_report(spark, f"{scratch_dir}/other.csv", f"{scratch_dir}/none")
