@@ -544,7 +544,8 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     dimension = _write(build_operator_dimension(registry), f"{staging}/operadoras")
     rejects = _write(rejected_operators(registry), f"{staging}/rejeitadas")
     if claims is None:
-        claims = projected_claims(ledger)
+        # Facts and summaries both start from this narrow projection, and sorting reads it twice.
+        claims = _write(projected_claims(ledger), f"{staging}/claims")
     facts = assign_ids(fact_rows_from_claims(claims, registry), FACT_ORDER).select(*FACT_COLUMNS)
     staged = {
         "despesas_consolidadas": _write(with_fact_rules(facts, dimension), f"{staging}/facts"),
