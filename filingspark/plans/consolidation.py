@@ -71,14 +71,19 @@ def member_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consolidate_expenses_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              n: int = 3) -> DataFrame:
-    """Consolidate, store the ledger as Parquet, export it as CSV and ZIP, return it."""
-    from filingspark.plans.claims import export_files
+    """Consolidate the stored members of the newest archives; see :func:`publish_ledger`."""
     from filingspark.session import run_dir
 
-    out = out_dir or run_dir(spark, "consolidate_expenses")
     ledger = consolidate_expenses(tables.listing_pages(spark, data_dir),
                                   tables.filing_files(spark, data_dir), n)
+    return publish_ledger(ledger, out_dir or run_dir(spark, "consolidate_expenses"))
+
+
+def publish_ledger(ledger: DataFrame, out: str) -> DataFrame:
+    """Store a consolidated ledger as Parquet under ``out``, export it as CSV and ZIP, return it."""
+    from filingspark.plans.claims import export_files
+
     ledger.write.mode("errorifexists").parquet(f"{out}/ledger")
-    stored = spark.read.parquet(f"{out}/ledger")
+    stored = ledger.sparkSession.read.schema(ledger.schema).parquet(f"{out}/ledger")
     export_files(stored, out, "consolidado_despesas")
     return stored

@@ -93,3 +93,19 @@ def test_empty_ledger_gives_empty_tables(spark, sf001, scratch_dir):
     assert report["despesas_consolidadas"] == report["despesas_agregadas"] == 0 < report["operadoras"]
     stored = ledger.write_deduplicated_ledger(lines, os.path.join(scratch_dir, "ledger"))
     assert stored.count() == 0 and set(stored.columns) == set(ledger.LEDGER_COLUMNS)
+
+
+def test_a_failed_download_fails_the_consolidation(spark, scratch_dir):
+    import pytest
+
+    from filingspark.plans.consolidation import consolidate_from_portal
+
+    # A made-up portal in a folder that lacks the archive it links to.
+    base = f"file://{scratch_dir}/"
+    pages = spark.createDataFrame([(base, '<a href="2024/">'), (f"{base}2024/", "1T2024.zip")], "url string, html string")
+    with pytest.raises(Exception, match="cannot fetch"):
+        consolidate_from_portal(pages, attempts=1).collect()
+    os.makedirs(f"{scratch_dir}/2024")
+    with zipfile.ZipFile(f"{scratch_dir}/2024/1T2024.zip", "w") as archive:
+        archive.writestr("a.csv", "REG_ANS;DESCRICAO;VL_SALDO_FINAL\r\n1;Eventos;2,00\r\n1;other;3,00\r\n")
+    assert rows(consolidate_from_portal(pages)) == [("1", "Eventos", "2,00", "1T", "2024")]
