@@ -18,14 +18,18 @@ from filingspark.functions import quarter_index
 from filingspark.sources import tables
 
 
+FIRST_YEAR, LAST_YEAR = 1990, 2100
+
+
 def quarterly_shapes(facts: DataFrame) -> tuple[DataFrame, list[int]]:
     """Per operator: share of its total in each quarter, plus the quarter list.
 
     Operators whose total is zero or negative have no shape and are left out.
-    The quarter list is the set of calendar quarters in the facts (a few
-    dozen values), which becomes the feature columns.
+    The quarter list is the set of calendar quarters in the facts from
+    ``FIRST_YEAR`` to ``LAST_YEAR``, which become the feature columns; other
+    years are typing errors.
     """
-    q = (facts.filter(F.col("cnpj").isNotNull() & F.col("ano").isNotNull()
+    q = (facts.filter(F.col("cnpj").isNotNull() & F.col("ano").between(FIRST_YEAR, LAST_YEAR)
                       & F.col("trimestre").between(1, 4))
          .groupBy("cnpj", quarter_index("ano", "trimestre").alias("t"))
          .agg(F.coalesce(F.sum("valor_despesas"), F.lit(0)).cast("double").alias("v")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.functions import (MONEY, archive_quarter, archive_year, clean_cnpj,
@@ -48,17 +48,25 @@ MAX_INTEGER_DIGITS = 13
 # Operator dimension
 # ---------------------------------------------------------------------------
 
+def _with_key_count(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``_n``, how many share the key; NULL for a NULL key.
+
+    Counts are combined before they are shuffled, and rows without a key match
+    nothing, so that neither meets in one task as it would in a window.
+    """
+    return rows.join(rows.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")), key, "left")
+
+
 def operator_candidates(registry: DataFrame) -> DataFrame:
     """Distinct registry rows keyed by cleaned tax id, each with its rule breach (or NULL)."""
     cands = registry.select(clean_cnpj("cnpj").alias("cnpj"), "razao_social", "nome_fantasia",
                             "modalidade", "uf").distinct()
-    n = F.count(F.lit(1)).over(Window.partitionBy("cnpj"))
     rule = (F.when(F.col("cnpj").isNull() | (F.col("cnpj") == ""), "not_null")
             .when(F.length("cnpj") > CNPJ_MAX, "length")
             .when(F.col("_n") > 1, "conflict")
             .when(F.col("razao_social").isNull(), "not_null")
             .when(F.length("uf") > UF_MAX, "length"))
-    return cands.withColumn("_n", n).withColumn("rule", rule).drop("_n")
+    return _with_key_count(cands, "cnpj").withColumn("rule", rule).drop("_n")
 
 
 def build_operator_dimension(registry: DataFrame) -> DataFrame:
@@ -268,8 +276,7 @@ def fact_quality_summary(facts: DataFrame, operators: DataFrame) -> DataFrame:
         F.count_if(F.col("trimestre").isNotNull() & ~F.col("trimestre").between(1, 4))
         .alias("fact_quarter_range"),
         F.count_if(F.col("cnpj").isNotNull() & ~F.col("_known")).alias("fact_foreign_key"))
-    dup = F.count(F.lit(1)).over(Window.partitionBy("cnpj"))
-    ops = operators.withColumn("_dup", F.col("cnpj").isNotNull() & (dup > 1))
+    ops = _with_key_count(operators, "cnpj").withColumn("_dup", F.coalesce(F.col("_n") > 1, F.lit(False)))
     op_counts = ops.agg(
         F.count_if(F.col("cnpj").isNull() | F.col("razao_social").isNull()).alias("operator_not_null"),
         F.count_if("_dup").alias("operator_duplicate_key"),
@@ -623,12 +630,11 @@ def read_load_file(spark: SparkSession, path: str, columns: list[str]) -> DataFr
 
 def classify_operator_rows(ops: DataFrame) -> DataFrame:
     """Operator load rows with the first rule each breaks (NULL when loadable)."""
-    dup = F.count(F.lit(1)).over(Window.partitionBy("cnpj"))
     rule = (F.when(F.col("extra").isNotNull(), "extra_column")
             .when(F.col("cnpj").isNull() | F.col("razao_social").isNull(), "not_null")
             .when((F.length("cnpj") > CNPJ_MAX) | (F.length("uf") > UF_MAX), "type")
-            .when(F.col("_dup") > 1, "primary_key"))
-    return ops.withColumn("_dup", dup).withColumn("rule", rule).drop("_dup")
+            .when(F.col("_n") > 1, "primary_key"))
+    return _with_key_count(ops, "cnpj").withColumn("rule", rule).drop("_n")
 
 
 def classify_summary_rows(summary: DataFrame, operators: DataFrame) -> DataFrame:

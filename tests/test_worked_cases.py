@@ -109,3 +109,29 @@ def test_a_failed_download_fails_the_consolidation(spark, scratch_dir):
     with zipfile.ZipFile(f"{scratch_dir}/2024/1T2024.zip", "w") as archive:
         archive.writestr("a.csv", "REG_ANS;DESCRICAO;VL_SALDO_FINAL\r\n1;Eventos;2,00\r\n1;other;3,00\r\n")
     assert rows(consolidate_from_portal(pages)) == [("1", "Eventos", "2,00", "1T", "2024")]
+
+
+def test_operators_of_one_season_share_a_cluster(spark):
+    from decimal import Decimal
+
+    from filingspark.plans import peers
+
+    spent = [("a", 1, 5), ("b", 1, 900), ("c", 4, 7), ("d", 4, 300), ("d", 1, 1)]
+    data = spark.createDataFrame([(n, c, 2024, q, Decimal(v)) for n, (c, q, v) in enumerate(spent)]
+                                 + [(9, "a", 20244, 1, Decimal(1))], FACTS)
+    names = spark.createDataFrame([("a", "A")], "cnpj string, razao_social string")
+    found = {r.cnpj: r.cluster for r in peers.operator_expense_clusters(data, names, k=2).collect()}
+    assert found["a"] == found["b"] != found["c"] == found["d"]
+
+
+def test_upsert_takes_the_values_of_the_report(spark):
+    from filingspark.plans import registry
+
+    columns = "cnpj string, razao_social string, nome_fantasia string, modalidade string, uf string"
+    stored = spark.createDataFrame([("11222333000181", "X", None, "k", "SP"), ("11444777000161", "Y", None, "k", "SP"),
+                                    ("00000000000191", "Z", None, "k", "AC")], columns)
+    report = spark.createDataFrame([("1", "11.222.333/0001-81", "X", None, "k", "RJ"),
+                                    ("2", "11444777000161", "Y", None, "k", "SP")], "registro_operadora string, " + columns)
+    merged = registry.upsert_operator_dimension(stored, report).select("cnpj", "uf", "acao")
+    assert rows(merged) == [("00000000000191", "AC", "unchanged"), ("11222333000181", "RJ", "updated"),
+                            ("11444777000161", "SP", "unchanged")]
