@@ -13,6 +13,8 @@ from filingspark.llm import byte_bpe, decontamination, exact_duplicates, near_du
 from filingspark.llm.frames import documents, stored
 
 SHINGLE_WORDS = 5
+# Shorter benchmark items occur in clean texts by chance.
+BENCHMARK_WORDS = 5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,7 +34,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that repeat passages of the benchmark."""
-    return decontamination.without_contaminated(docs, spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet"))
+    items = spark.read.parquet(f"{sf_dir.rstrip('/')}/benchmark.parquet")
+    return decontamination.without_contaminated(docs, items, BENCHMARK_WORDS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

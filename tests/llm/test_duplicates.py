@@ -114,6 +114,13 @@ def test_benchmark_passages_match_searching_every_window(spark):
     assert clean.columns == docs.columns and clean.count() == sum(not e[2] for e in expected)
 
 
+def test_short_items_can_be_passed_over(spark):
+    docs = spark.createDataFrame([(1, "yes it is"), (2, "one two three four five six")], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "Yes"), ("b", "two three four five six")], "item_id string, text string")
+    assert decontamination.without_contaminated(docs, items).count() == 0
+    assert [r.doc_id for r in decontamination.without_contaminated(docs, items, least_words=5).collect()] == [1]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, items = none(spark), spark.createDataFrame([], "item_id string, text string")
     assert exact_duplicates.mark_copies(docs).count() == 0
