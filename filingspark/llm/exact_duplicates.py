@@ -63,15 +63,21 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """One document of each group of equal texts, all columns kept."""
-    marks = mark_copies(docs).groupBy("doc_id", "text_sha256").agg(
-        F.max("kept").alias("_kept"), F.max("copy").alias("_rows"))
-    marks = marks.filter("_kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"),
-                                         "_rows")
+    """One document of each group of equal texts, all columns kept.
+
+    Rows meet under id and digest together, so a large group of copies is
+    spread like other rows.
+    """
+    digest = F.sha2(even_spaces(F.col("text")), 256)
+    rows = (docs.select(F.col("doc_id").alias("_row_id"), digest.alias("_row_sha")).groupBy("_row_id", "_row_sha")
+            .agg(F.count(F.lit(1)).alias("_rows")))
+    groups = copy_groups(docs).select(F.col("keep_id").alias("_id"), F.col("text_sha256").alias("_sha"))
+    kept = stored(groups.join(rows, F.col("_id").eqNullSafe(F.col("_row_id")) & (F.col("_sha") == F.col("_row_sha")))
+                  .select("_id", "_sha", "_rows"), "copies-kept")
     sha = F.sha2(even_spaces(docs["text"]), 256)
-    rows = docs.join(marks, docs["doc_id"].eqNullSafe(marks["_id"]) & (sha == marks["_sha"]))
-    once = rows.filter("_rows = 1")
-    repeated = rows.filter("_rows > 1").dropDuplicates(["_id", "_sha"])
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (sha == kept["_sha"]))
+    once = found.filter("_rows = 1")
+    repeated = found.filter("_rows > 1").dropDuplicates(["_id", "_sha"])
     return once.unionByName(repeated).select(*docs.columns)
 
 
