@@ -6,6 +6,11 @@ letters it may have been, a repeated letter or separator may be extra, and the
 Viterbi path through the lattice, under a character trigram model of the whole
 corpus, is the restored word. Restored words are scored with the others.
 
+Some spellings are ordinary as often as not: a double letter (``stuupid``, but
+``letter``), signs at a word's end (``idio+``, but ``word!!``). There the words
+of the corpus decide: such a token is restored only to a word that is in use,
+and that is more likely than the token as it stands.
+
 The score is learned from labelled documents: how much more often each word
 occurs in toxic than in clean ones, and a logistic model over a document's
 most telling words. For the logistic model, each half of the labelled sample
@@ -16,6 +21,7 @@ is weighed with the words of the other half. The sample has at most
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -38,10 +44,21 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
 # Costs in nats of a lookalike, of one that is no letter at all, and of a repeated letter.
 LOOKALIKE, EXTRA, REPEATED = 0.5, 10.0, 0.5
+#: How much more frequent a word must be than its spelling with one letter doubled, to be meant by it.
+DOUBLED = 20
+#: Weight of readings that count only if a disguise says no word in use without them.
+LAST_RESORT = 1e-4
+#: Strings of more letters, repeated ones aside, are no words with a letter doubled.
+LONGEST_WORD = 64
 
 _NOT_LETTERS = bytes([*range(0x00, 0x61), *range(0x7B, 0x80)])
 LETTERS = hashing.byte_classes(_NOT_LETTERS, lower=True)
 TOKENS = hashing.byte_classes(hashing.SPACES, lower=True)
+#: Letters and their lookalikes; all other ASCII separates.
+SPELLED = hashing.byte_classes(bytes(b for b in _NOT_LETTERS if chr(b) not in LOOKALIKES), lower=True)
+_SIGNS = bytes(b for b in _NOT_LETTERS if not 48 <= b < 58)
+_REPEATS = re.compile(rb"(.)\1+", re.DOTALL)
+_PUNCTUATION = bytes(b for b in _SIGNS if chr(b) not in LOOKALIKES)
 #: Codes of the character model: 0 between words, a-z, then groups of bytes of other letters.
 CODES = np.zeros(256, np.int32)
 CODES[97:123] = np.arange(1, 27)
@@ -53,9 +70,10 @@ _IS_DIGIT = np.isin(np.arange(256), np.arange(48, 58))
 
 
 class Model(NamedTuple):
-    """Character costs, word weights by hash bucket, and the logistic model."""
+    """Character costs, word counts and weights by hash bucket, and the logistic model."""
 
     characters: np.ndarray
+    seen: np.ndarray
     words: np.ndarray
     mean: np.ndarray
     scale: np.ndarray
@@ -108,57 +126,147 @@ def restore(token: bytes, costs: list[float]) -> bytes:
     return min((cost + costs[(a * N_CODES + b) * N_CODES], word) for (a, b), (cost, word) in paths.items())[1]
 
 
-def _disguised(tokens: hashing.Words, words: hashing.Words) -> list[tuple[int, bytes]]:
-    """Text row and bytes of tokens, and of runs of single letters, that may hide a word."""
-    text = np.concatenate(([0, 0], tokens.text))
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of each hash bucket occur in all texts, less what an average rare word adds."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << WORD_BITS, np.int64)
+        for batch in batches:
+            for words in hashing.read_words(batch.column("text"), LETTERS):
+                total += np.bincount(_buckets(words.hash), minlength=len(total))
+        found = np.flatnonzero(total)
+        yield pa.record_batch({"bucket": pa.array(found), "n": pa.array(total[found])})
+
+    rows = (docs.select("text").mapInArrow(count, "bucket long, n long")
+            .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(1 << WORD_BITS)
+    counts[rows["bucket"].to_numpy()] = rows["n"].to_numpy()
+    return np.maximum(counts - np.median(counts), 0).astype(np.float32)
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def _without_doubles(word: bytes) -> set[bytes]:
+    """The word with one, all, or all but one of its repeated letters written once, the others at most twice."""
+    once, twice = _REPEATS.sub(rb"\1", word), _REPEATS.sub(rb"\1\1", word)
+    if once == word or len(once) > LONGEST_WORD:
+        return set()
+    found = {once, twice}
+    for n, double in enumerate(_REPEATS.finditer(twice)):
+        at = double.start()
+        found |= {twice[:at] + twice[at + 1:], once[:at - n] + once[at - n:at - n + 1] + once[at - n:]}
+    return found - {word}
+
+
+def _spaced(words: hashing.Words) -> Iterator[tuple[int, int, bytes]]:
+    """Text row, position and bytes of runs of three or more single characters, whatever separates them.
+
+    Where gaps differ in width, the stretches of equal gaps are runs as well:
+    a wider gap may end a word.
+    """
+    length = words.end - words.start
+    single = (length == 1) | ((length == 2) & (words.text[words.start] >= 0xC3))
+    pair = single[:-1] & single[1:]
+    inner = words.first[1:-1]
+    pair[inner[(inner > 0) & (inner <= len(pair))] - 1] = False
+    gap = np.where(pair, words.start[1:] - words.end[:-1], 0)
+    found = set()
+    for key in (pair.astype(np.int64), gap):
+        edges = np.flatnonzero(np.diff(key, prepend=0, append=0))
+        for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
+            if high - low >= 2 and pair[low]:
+                found.add((low, high))
+    for low, high in sorted(found):
+        piece = words.text[words.start[low]:words.end[high]]
+        if _IS_LETTER[piece].any():
+            yield int(np.searchsorted(words.first, low, "right")) - 1, int(words.start[low]), piece.tobytes()
+
+
+def _disguised(tokens: hashing.Words, words: hashing.Words, spelled: hashing.Words) -> list[tuple[int, bytes, bool]]:
+    """Text row and bytes of what may hide a word, and whether it is a disguise by its looks alone."""
+    # Texts lie side by side; two separators keep the letters of one from counting as neighbours in the next.
+    begins = np.unique(tokens.start[tokens.first[:-1][tokens.first[:-1] < len(tokens.start)]])
+    text = np.concatenate(([0, 0], np.insert(tokens.text, np.repeat(begins, 2), 0)))
+    added = np.repeat(begins, 2) + np.arange(2 * len(begins))
     here, letter, looks = text[2:-2], _IS_LETTER[text], _IS_LOOKALIKE[text]
     one, two = letter[1:-3], letter[3:-1]
     sign = looks[2:-2] & (two | (_IS_DIGIT[here] & one))
     again = letter[2:-2] & (here == text[1:-3]) & (here == text[:-4])
     apart = (letter[2:-2] & ~one & ~two & letter[:-4] & letter[4:] & (text[1:-3] != 0) & (text[3:-1] != 0))
-    at = np.flatnonzero(sign | again | apart)
-    chosen = np.unique(np.searchsorted(tokens.start, at, "right") - 1)
-    rows = np.searchsorted(tokens.first, chosen, "right") - 1
-    found = [(row, tokens.text[start:end].tobytes()) for row, start, end in
-             zip(rows.tolist(), tokens.start[chosen].tolist(), tokens.end[chosen].tolist())]
+    late = looks[2:-2] & one & ~two & ~_IS_DIGIT[here]
+    found = _containing(tokens, np.delete(sign | again | apart, added), True)
+    found += _containing(tokens, np.delete(late, added), False)
+    found += _containing(words, _IS_LETTER[words.text[1:]] & (words.text[1:] == words.text[:-1]), False)
+    return found + [(row, piece, True) for row, _, piece in sorted({*_spaced(words), *_spaced(spelled)})]
 
-    length = words.end - words.start
-    single = (length == 1) | ((length == 2) & (words.text[words.start] >= 0xC3))
-    # Pairs of single letters with one byte between them; two such pairs in a row are a spaced word.
-    pair = single[:-1] & single[1:] & (words.start[1:] - words.end[:-1] == 1)
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], pair, [False])).astype(np.int8)))
-    for low, high in edges.reshape(-1, 2).tolist():
-        if high - low >= 2:
-            row = int(np.searchsorted(words.first, low, "right")) - 1
-            found.append((row, words.text[words.start[low]:words.end[high]].tobytes()))
-    return found
+
+def _containing(words: hashing.Words, marks: np.ndarray, sure: bool) -> list[tuple[int, bytes, bool]]:
+    """Text row and bytes of the words in which a byte is marked."""
+    chosen = np.unique(np.searchsorted(words.start, np.flatnonzero(marks), "right") - 1)
+    rows = np.searchsorted(words.first, chosen, "right") - 1
+    return [(row, words.text[start:end].tobytes(), sure) for row, start, end in
+            zip(rows.tolist(), words.start[chosen].tolist(), words.end[chosen].tolist())]
 
 
 class Reader:
     """Reads texts as hash buckets of their words, restored words included."""
 
-    def __init__(self, characters: np.ndarray):
+    def __init__(self, characters: np.ndarray, seen: np.ndarray):
         self.costs = characters.tolist()
-        self.known: dict[bytes, tuple[bytes, int]] = {}
-
-    def restored(self, token: bytes) -> tuple[bytes, int]:
-        """The restored word and its bucket, remembered for tokens that come again."""
-        if token not in self.known:
-            if len(self.known) >= RESTORED_WORDS:
-                self.known.clear()
-            word = restore(token, self.costs)
-            text = np.frombuffer(word + bytes(8), np.uint8)
-            hashed = hashing.hash_ranges(text, np.array([0]), np.array([len(word)]))
-            self.known[token] = word, int(hashed[0] >> np.uint64(64 - WORD_BITS))
-        return self.known[token]
+        self.seen = seen
+        self.known: dict[tuple[bytes, bool], tuple[bytes, int] | None] = {}
+
+    def readings(self, token: bytes, sure: bool) -> dict[bytes, float]:
+        """What the token may say, by how readily it is read so; first as it stands."""
+        if token.isalpha() and not sure:
+            return {token: 1.0} | dict.fromkeys(_without_doubles(token), 1 / DOUBLED)
+        # Signs at the end are letters or punctuation; exclamation marks are mostly the latter.
+        core, ended = token.rstrip(_SIGNS), token.rstrip(_PUNCTUATION)
+        plain = restore(core, self.costs) if sure else core.translate(None, _NOT_LETTERS)
+        words = {plain: 1.0 if sure or not ended[len(core):].strip(b"!") else 0.0}
+        signs = [end[len(core):] for end in (ended, ended.rstrip(b"!")) if len(end) > len(core)]
+        for end in signs:
+            words.setdefault(restore(core + end, self.costs), 1.0)
+        for shorter in _without_doubles(plain):
+            words.setdefault(shorter, LAST_RESORT)
+        for shorter in _without_doubles(core) if signs else ():
+            for end in signs:
+                words.setdefault(restore(shorter + end, self.costs), LAST_RESORT)
+        if 0 in token:
+            # A word of one letter may stand before or after the spaced one.
+            for part in (token.partition(b"\0")[2], token.rpartition(b"\0")[0]):
+                words.setdefault(restore(part, self.costs), LAST_RESORT)
+        return words
+
+    def restore_all(self, found: list[tuple[int, bytes, bool]]) -> list[tuple[int, bytes, int]]:
+        """Text row, restored word and its bucket of all that is a disguise; remembered for what comes again."""
+        new = {(token, sure) for _, token, sure in found} - self.known.keys()
+        if len(self.known) + len(new) > RESTORED_WORDS:
+            self.known.clear()
+            new = {(token, sure) for _, token, sure in found}
+        readings = [(key, self.readings(*key)) for key in new]
+        words = [word for _, says in readings for word in says]
+        end = np.cumsum([len(word) for word in words], dtype=np.int64)
+        start = end - np.array([len(word) for word in words], np.int64)
+        text = np.frombuffer(b"".join(words) + bytes(8), np.uint8)
+        bucket = _buckets(hashing.hash_ranges(text, start, end))
+        counts, bucket, at = self.seen[bucket].tolist(), bucket.tolist(), 0
+        for key, says in readings:
+            value = [n * ease if n >= LEAST_DOCUMENTS else 0.0 for n, ease in zip(counts[at:at + len(says)], says.values())]
+            best = value.index(max(value))
+            # As it stands, only a token that looks like a disguise is one.
+            self.known[key] = (list(says)[best], bucket[at + best]) if best or key[1] else None
+            at += len(says)
+        return [(row, *word) for row, token, sure in found if (word := self.known[token, sure]) and word[0]]
 
     def read(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, list]]:
         """Runs of texts as (first row, row of each word, its bucket, words per text, restored words)."""
-        for tokens, words in zip(hashing.read_words(texts, TOKENS), hashing.read_words(texts, LETTERS)):
+        for tokens, words, spelled in zip(*[hashing.read_words(texts, c) for c in (TOKENS, LETTERS, SPELLED)]):
             rows = len(words.first) - 1
             row = np.repeat(np.arange(rows), np.diff(words.first))
-            bucket = (words.hash >> np.uint64(64 - WORD_BITS)).astype(np.int64)
-            found = [(r, *self.restored(t)) for r, t in _disguised(tokens, words)]
+            bucket = _buckets(words.hash)
+            found = self.restore_all(_disguised(tokens, words, spelled))
             if found:
                 row = np.concatenate((row, np.array([r for r, _, _ in found])))
                 bucket = np.concatenate((bucket, np.array([b for _, _, b in found])))
@@ -199,7 +307,7 @@ def _logistic(features: np.ndarray, label: np.ndarray) -> tuple[np.ndarray, np.n
 def learn(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit the model on the texts of ``docs`` and the non-NULL ``toxic`` labels (0 or 1) of ``labels``.
 
-    Character counts cover all of ``docs``. Of the labels, the ``SAMPLE_ROWS``
+    Character and word counts cover all of ``docs``. Of the labels, the ``SAMPLE_ROWS``
     ids with the smallest hash are used; an id labelled both ways is toxic.
     Without labels of both kinds every text scores the share of toxic labels.
     """
@@ -210,10 +318,10 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     labelled = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
                       .select("toxic", F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int")
                               .alias("half"), "text"), "toxicity-sample")
-    characters = character_costs(docs)
+    characters, seen = character_costs(docs), word_counts(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(characters)
+        reader = Reader(characters, seen)
         for batch in batches:
             toxic, half = np.asarray(batch.column("toxic")) > 0, np.asarray(batch.column("half"))
             for first, row, bucket, _, _ in reader.read(batch.column("text")):
@@ -243,7 +351,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     halves = weights([2, 3]), weights([0, 1])
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(characters)
+        reader = Reader(characters, seen)
         for batch in batches:
             half = np.asarray(batch.column("half"))
             for first, row, bucket, counts, _ in reader.read(batch.column("text")):
@@ -261,7 +369,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Model:
     else:
         share = (size[1::2].sum() + 0.5) / (size.sum() + 1)
         fitted = np.zeros(4), np.ones(4), np.array([0, 0, 0, 0, math.log(share / (1 - share))])
-    return Model(characters, weights([0, 1, 2, 3]), *fitted)
+    return Model(characters, seen, weights([0, 1, 2, 3]), *fitted)
 
 
 def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
@@ -278,7 +386,7 @@ def score(docs: DataFrame, model: Model, column: str = "toxicity") -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = known.value
-        reader = Reader(model.characters)
+        reader = Reader(model.characters, model.seen)
         for batch in batches:
             for first, row, bucket, counts, found in reader.read(batch.column("text")):
                 restored: list[list[str]] = [[] for _ in counts]

@@ -39,6 +39,22 @@ def test_disguised_words_are_restored(spark, sf1):
     assert scores[1] > 0.5 > scores[2]
 
 
+def test_mixed_disguises_are_restored(spark, sf1):
+    model = toxicity.learn(spark.read.parquet(f"{sf1}/documents.parquet"), spark.read.parquet(f"{sf1}/labels.parquet"))
+    # Made-up disguises of mild insults that occur in the sample texts.
+    hidden = {"i d 1 0 t": "idiot", "s t u p 1 d": "stupid", "i.d.1.o.t": "idiot", "idio+": "idiot",
+              "worthle$$": "worthless", "w0rthle$$!": "worthless", "stuupid": "stupid", "i  d  i  o  t": "idiot",
+              "m - 0 - r - 0 - n": "moron", "a i d i o t": "idiot"}
+    clean = ["the word!! of thoner$$$", "of the letter!!", "a$$$ that is"]
+    said = [(n, f"that {text} and the {text} of that") for n, text in enumerate(hidden)]
+    said += [(100 + n, text) for n, text in enumerate(clean)]
+    rows = {r.doc_id: r for r in toxicity.score(spark.createDataFrame(said, "doc_id long, text string"), model).collect()}
+    for n, (text, word) in enumerate(hidden.items()):
+        assert word in rows[n].restored_words and rows[n].toxicity > 0.5, (text, rows[n])
+    for n in range(len(clean)):
+        assert rows[100 + n].toxicity < 0.5 and not rows[100 + n].restored_words, rows[100 + n]
+
+
 def test_languages_of_held_out_documents(spark, sf1):
     docs = spark.read.parquet(f"{sf1}/documents.parquet")
     rows = language.languages_job(spark, sf1).filter("held_out").join(docs.select("doc_id", "lang"), "doc_id").collect()
