@@ -6,7 +6,8 @@ automaton knows; text in another language breaks into more of them. The number
 of phrases, normalised by the sample's size, estimates the cross-entropy, and
 the language that needs the fewest wins. Learning takes at most
 ``SAMPLE_DOCUMENTS`` documents and ``SAMPLE_BYTES`` bytes of distinct words
-for each language; all texts are judged whole.
+for each language, chosen by hash from the whole texts; all texts are judged
+whole.
 """
 
 from __future__ import annotations
@@ -24,7 +25,6 @@ from filingspark.llm.frames import documents
 from filingspark.session import ship_package
 
 SAMPLE_DOCUMENTS = 100
-SAMPLE_CHARS = 4_000
 SAMPLE_BYTES = 40_000
 UNKNOWN = "und"
 LETTERS = hashing.byte_classes(bytes([*range(0x00, 0x61), *range(0x7B, 0x80)]), lower=True)
@@ -70,21 +70,38 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
 
 
 def _sample_text(texts: list[str]) -> bytes:
-    """Distinct words of the texts in order, one NUL between them, up to SAMPLE_BYTES."""
-    seen: dict[bytes, None] = {}
+    """Distinct words of the texts by hash, one NUL between them, up to SAMPLE_BYTES."""
+    seen: dict[int, bytes] = {}
     for words in hashing.read_words(pa.array(texts, pa.string()), LETTERS):
-        for start, end in zip(words.start.tolist(), words.end.tolist()):
-            seen[words.text[start:end].tobytes()] = None
-    return b"\0".join(seen)[:SAMPLE_BYTES]
+        hashes, at = np.unique(words.hash, return_index=True)
+        size = words.end[at] - words.start[at] + 1
+        fits = np.cumsum(size) - size < SAMPLE_BYTES
+        for key, start, end in zip(hashes[fits].tolist(), words.start[at[fits]].tolist(), words.end[at[fits]].tolist()):
+            seen[key] = words.text[start:end].tobytes()
+    return b"\0".join(word for _, word in sorted(seen.items()))[:SAMPLE_BYTES]
+
+
+def _sample_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the words that a sample can take from it."""
+    for batch in batches:
+        texts = [_sample_text([text.as_py()]).replace(b"\0", b" ").decode(errors="ignore")
+                 for text in batch.column("text")]
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
 
 def learn(docs: DataFrame) -> Languages:
     """Automata for the non-NULL values of ``lang`` in ``docs`` (``doc_id, text, lang``)."""
-    rank = "row_number() over (partition by lang order by xxhash64(doc_id), doc_id, text)"
-    rows = (docs.filter("lang is not null and text is not null")
-            .select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"))
-            .withColumn("rank", F.expr(rank)).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
-            .orderBy("lang", "rank").select("lang", "text").collect())
+    ship_package(docs.sparkSession)
+    key = ["lang", "id_hash", "key_a", "key_b"]
+    rank = "row_number() over (partition by lang order by id_hash, key_a, key_b)"
+    keyed = docs.filter("lang is not null and text is not null").select(
+        "lang", F.xxhash64("doc_id").alias("id_hash"), F.xxhash64("doc_id", "text").alias("key_a"),
+        F.hash("text", "doc_id").alias("key_b"), "text")
+    sample = keyed.select(key).withColumn("rank", F.expr(rank)).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
+    # Repeated rows share a key; each is taken once.
+    rows = (keyed.join(F.broadcast(sample.select(key).distinct()), key)
+            .mapInArrow(_sample_texts, keyed.schema).dropDuplicates(key)
+            .orderBy(key).select("lang", "text").collect())
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row.lang, []).append(row.text)

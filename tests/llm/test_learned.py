@@ -6,7 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
-from rows import documents, none
+from rows import documents, none, words
 
 import corpus_pipeline
 from filingspark.llm import language, toxicity
@@ -62,6 +62,16 @@ def test_languages_of_held_out_documents(spark, sf1):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts: the same long licence stands before a body in either of two languages.
+    licence, bodies = " ".join(words(5, 2_000)), {"xx": "zuvu vuzu zuzu vuvuz", "yy": "kigi gikik kiki gigik"}
+    docs = spark.createDataFrame([(n, f"{licence} {body}", lang) for n, (lang, body) in enumerate(bodies.items())],
+                                 "doc_id long, text string, lang string")
+    plain = spark.createDataFrame(list(enumerate(bodies.values())), "doc_id long, text string")
+    found = {r.doc_id: (r.lang_pred, r.score) for r in language.predict(plain, language.learn(docs)).collect()}
+    assert found[0][0] == "xx" and found[1][0] == "yy" and min(score for _, score in found.values()) > 0.2
+
+
 def test_phrases_are_longest_matches():
     text = b"abcab"
     automaton = language.suffix_automaton(text)
