@@ -13,7 +13,7 @@ from filingspark.llm import byte_bpe, decontamination, exact_duplicates, near_du
 from filingspark.llm.frames import documents, stored
 
 SHINGLE_WORDS = 5
-# Shorter benchmark items occur in clean texts by chance.
+# Shorter benchmark items occur in clean texts by chance; they count where a text consists of items.
 BENCHMARK_WORDS = 5
 
 

@@ -27,6 +27,7 @@ from filingspark.session import ship_package
 
 SPAN = 10
 GRAM = 5
+NEARLY_ALL = 0.9
 CLASSES = hashing.byte_classes(hashing.NOT_ALPHANUMERIC, lower=True)
 
 
@@ -71,17 +72,16 @@ def item_windows(items: DataFrame) -> DataFrame:
     return rows.groupBy("span", "anchor", "window").agg(F.collect_set("item_id").alias("item_ids"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, least_words: int = 1) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where each document repeats an item: ``doc_id, text_key, n_words, spans, item_ids``.
 
     One row per input row. ``spans`` lists ``(start, length)`` of the windows
     found, in words, sorted; ``item_ids`` the items that hold them, as sorted
     strings. A NULL or empty text has no words and no spans; repeated rows are
     judged one by one; items without words match nothing, and an item without
-    an id marks spans but is not listed. Items of fewer than ``least_words``
-    words are passed over. Other columns are ignored.
+    an id marks spans but is not listed. Other columns are ignored.
     """
-    windows = stored(item_windows(items).filter(F.col("span") >= least_words), "benchmark-windows")
+    windows = stored(item_windows(items), "benchmark-windows")
     spans = sorted(r.span for r in windows.select("span").distinct().collect())
     anchors = membership_bits(windows, "anchor")
 
@@ -153,10 +153,13 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def without_contaminated(docs: DataFrame, items: DataFrame, least_words: int = 1) -> DataFrame:
     """The documents that repeat no window of an item, all columns kept.
 
-    Clean texts hold very short items, such as a one-word answer, by chance;
-    ``least_words`` says how long an item must be to count.
+    Clean texts hold very short items, such as a one-word answer, by chance.
+    Items of fewer than ``least_words`` words count only in documents that
+    consist of items: where those found cover ``NEARLY_ALL`` of the words.
     """
-    found = find_passages(docs, items, least_words).filter(F.size("spans") > 0)
+    long = F.exists("spans", lambda span: span["length"] >= min(least_words, SPAN))
+    found = find_passages(docs, items).filter(F.size("spans") > 0).filter(
+        long | (covered_words("spans") >= NEARLY_ALL * F.col("n_words")))
     bad = found.select(F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key")).distinct()
     return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"])
                      & (F.xxhash64(docs["text"]) == bad["bad_key"]), "left_anti")

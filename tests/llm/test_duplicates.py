@@ -121,6 +121,14 @@ def test_short_items_can_be_passed_over(spark):
     assert [r.doc_id for r in decontamination.without_contaminated(docs, items, least_words=5).collect()] == [1]
 
 
+def test_documents_made_of_short_items_are_dropped(spark):
+    items = spark.createDataFrame([(1, "blue whale"), (2, "forty two"), (3, "paris")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Paris"), (2, "blue whale, forty two; Paris"), (3, "we saw a blue whale near Paris"),
+                                  (4, ""), (5, None)], "doc_id long, text string")
+    kept = decontamination.without_contaminated(docs, items, least_words=5)
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5]
+
+
 def test_empty_tables_give_empty_results(spark):
     docs, items = none(spark), spark.createDataFrame([], "item_id string, text string")
     assert exact_duplicates.mark_copies(docs).count() == 0
