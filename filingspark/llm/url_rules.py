@@ -8,8 +8,8 @@ domains above its host, so it is looked up once under each domain that has rules
 The sweep sorts interval ends and addresses together. Every interval end
 carries the stack of rules that are open from there on, and an address takes
 the stack of the nearest end before it; the top is its longest rule. Sorting
-is by range, so one host with a large share of all addresses is split over
-many tasks; only the last stack of each range is handed on to the next.
+is by range, down to the single address, so one host or domain with a large
+share of all addresses is split over many tasks; only the last stack of each range is handed on to the next.
 """
 
 from __future__ import annotations
@@ -53,6 +53,12 @@ def _open_rules(rules: DataFrame) -> DataFrame:
             .agg(F.sort_array(F.collect_list(rule)).alias("stack")))
 
 
+def _in_ranges(events: DataFrame, parts: int) -> DataFrame:
+    """The events with the number of their ``range``; addresses that share a key may lie in several."""
+    return (events.repartitionByRange(parts, "key", "kind", "host", "path")
+            .withColumn("range", F.spark_partition_id()))
+
+
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """``host, path, rule, verdict`` for each distinct host and path of ``addresses``.
 
@@ -81,8 +87,7 @@ def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     events = begins.unionByName(ends).unionByName(points, allowMissingColumns=True)
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = stored(events.repartitionByRange(parts, "key", "kind")
-                    .withColumn("range", F.spark_partition_id()), "url-sweep")
+    ranges = stored(_in_ranges(events, parts), "url-sweep")
     sweep = Window.partitionBy("range").orderBy("key", "kind")
     # One row for each range: the stack that is open at its end, and so where the next begins.
     last = (ranges.filter("stack is not null").groupBy("range")

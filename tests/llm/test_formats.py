@@ -65,6 +65,13 @@ def test_odd_documents_get_shards(spark):
     assert sharding.assign_shards(none(spark), sharding.even_tree()).count() == 0
 
 
+def test_hosts_of_one_domain_are_split_over_ranges(spark):
+    events = spark.range(4000).selectExpr("cast('com' as binary) as key", "1 as kind", "null as stack",
+                                          "concat('h', id, '.com') as host", "'/' as path")
+    sizes = [r["count"] for r in url_rules._in_ranges(events, 8).groupBy("range").count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 1500
+
+
 def test_longest_rule_wins(spark):
     rng = random.Random(3)
     hosts = ["com", "a.com", "b.a.com", "org", "x.org", "xa.com", "", "a..com"]
