@@ -6,13 +6,15 @@ index maps each mergeable pair to the places where it occurs, and merges are
 replayed in rank order over all pieces at once. A merge touches only its two
 neighbours, whose new pairs go back into the index. Within a piece the first
 of several equal pairs is merged before the next one is looked at, so the ids
-are those of encoding each piece on its own.
+are those of encoding each piece on its own. Pieces longer than a word, such as
+lines of one sign, have an index of their own: a heap of places in order of rank.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -20,18 +22,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.llm.frames import documents
 from filingspark.llm.hashing import spread
+from filingspark.llm.splitting import PATTERN, splitter
 from filingspark.session import ship_package
 
-# The split pattern that belongs to the public rank files.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
-NO_MERGE = np.int32(2**31 - 1)
+NO_MERGE = 2**31 - 1
+#: Longer pieces are encoded one by one.
+WORD_BYTES = 64
 RUN_BYTES = 12 << 20
 OUTPUT_PIECES = 1 << 19
 
@@ -64,11 +66,12 @@ class Encoder:
     """Encodes lists of distinct pieces by replaying the merges over all of them."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.split = regex.compile(vocabulary.pattern).findall
+        self.split = splitter(vocabulary.pattern)
         self.ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.edge = np.int32(len(vocabulary.tokens))
         self.pairs, self.merged = vocabulary.pairs, vocabulary.merged
+        self.merges = dict(zip(zip((self.pairs >> 32).tolist(), (self.pairs & 0xFFFFFFFF).tolist()), self.merged.tolist()))
 
     def merge_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Id that each pair merges into, or NO_MERGE."""
@@ -79,16 +82,44 @@ class Encoder:
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after the other, and where each piece begins."""
         whole = np.array([self.ranks.get(p, -1) for p in pieces], np.int32)
-        long = np.flatnonzero(whole < 0)
-        tokens, starts = self._replay([pieces[n] for n in long.tolist()])
+        merged = [n for n in np.flatnonzero(whole < 0).tolist() if len(pieces[n]) <= WORD_BYTES]
+        tokens, starts = self._replay([pieces[n] for n in merged])
+        alone = {n: self._replay_one(p) for n, p in enumerate(pieces) if whole[n] < 0 and len(p) > WORD_BYTES}
         counts = np.ones(len(pieces), np.int64)
-        counts[long] = np.diff(starts)
+        counts[merged] = np.diff(starts)
+        counts[list(alone)] = [len(found) for found in alone.values()]
         begins = np.concatenate(([0], np.cumsum(counts)))
         ids = np.empty(int(begins[-1]), np.int32)
         ids[begins[:-1][whole >= 0]] = whole[whole >= 0]
-        ids[spread(begins[:-1][long], counts[long])] = tokens
+        ids[spread(begins[:-1][merged], counts[merged])] = tokens
+        for n, found in alone.items():
+            ids[begins[n]:begins[n + 1]] = found
         return ids, begins
 
+    def _replay_one(self, piece: bytes) -> np.ndarray:
+        # An edge token at each end merges with nothing.
+        token = np.concatenate(([self.edge], self.byte_ids[np.frombuffer(piece, np.uint8)], [self.edge])).astype(np.int32)
+        rank = np.append(self.merge_rank(token[:-1], token[1:]), np.int32(NO_MERGE))
+        found = np.flatnonzero(rank != NO_MERGE)
+        # In order of rank and then of place, which is a heap already.
+        waiting = np.sort(rank[found].astype(np.int64) << 32 | found).tolist()
+        token, rank = array("i", token.tobytes()), array("i", rank.tobytes())
+        after, before = array("i", range(1, len(token) + 1)), array("i", range(-1, len(token) - 1))
+        while waiting:
+            now, at = divmod(heapq.heappop(waiting), 1 << 32)
+            if rank[at] != now:
+                continue
+            gone = after[at]
+            token[at], token[gone], rank[gone] = now, -1, NO_MERGE
+            after[at] = after[gone]
+            before[after[at]] = at
+            for place in (before[at], at):
+                rank[place] = fresh = self.merges.get((token[place], token[after[place]]), NO_MERGE)
+                if fresh != NO_MERGE:
+                    heapq.heappush(waiting, fresh << 32 | place)
+        left = np.array(token, np.int32)[1:-1]
+        return left[left >= 0]
+
     def _replay(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # All pieces in one row of tokens, with an edge token around each that merges with nothing.
         lengths = np.array([len(p) for p in pieces], np.int64)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import pyarrow as pa
@@ -107,6 +108,21 @@ def test_ids_are_those_of_the_public_tokenizer(vocabulary):
     assert got == [public.encode_ordinary(t or "") for t in texts]
 
 
+@pytest.mark.parametrize("unit", ["=", "ab", " ", "abcabd", "é"])
+def test_long_repeats_are_encoded_in_seconds(vocabulary, unit):
+    text = unit * (1_000_000 // len(unit))
+    public = tiktoken.Encoding("public", pat_str=byte_bpe.PATTERN, special_tokens={},
+                               mergeable_ranks={t: n for n, t in enumerate(vocabulary.tokens)})
+    start = time.process_time()
+    (_, ids, _), = byte_bpe.Encoder(vocabulary).encode_texts(pa.array([text]))
+    assert time.process_time() - start < 30
+    # The public library takes minutes for a single match of a million letters.
+    sample = text[:20_000]
+    (_, few, _), = byte_bpe.Encoder(vocabulary).encode_texts(pa.array([sample]))
+    assert few.tolist() == public.encode_ordinary(sample)
+    assert b"".join(vocabulary.tokens[n] for n in ids.tolist()).decode() == text
+
+
 def test_decoding_restores_every_text(spark, vocabulary):
     docs = documents(spark)
     rows = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
