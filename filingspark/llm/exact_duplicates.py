@@ -74,11 +74,13 @@ def without_copies(docs: DataFrame) -> DataFrame:
     groups = copy_groups(docs).select(F.col("keep_id").alias("_id"), F.col("text_sha256").alias("_sha"))
     kept = stored(groups.join(rows, F.col("_id").eqNullSafe(F.col("_row_id")) & (F.col("_sha") == F.col("_row_sha")))
                   .select("_id", "_sha", "_rows"), "copies-kept")
-    sha = F.sha2(even_spaces(docs["text"]), 256)
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]) & (sha == kept["_sha"]))
+    # A document's own columns stay inside one, so their names can't clash.
+    sha = F.sha2(even_spaces(F.col("document.text")), 256)
+    found = docs.select(F.struct("*").alias("document")).join(
+        kept, F.col("document.doc_id").eqNullSafe(F.col("_id")) & (sha == F.col("_sha")))
     once = found.filter("_rows = 1")
     repeated = found.filter("_rows > 1").dropDuplicates(["_id", "_sha"])
-    return once.unionByName(repeated).select(*docs.columns)
+    return once.unionByName(repeated).select("document.*")
 
 
 def copies_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,8 @@ DOUBLED = 20
 LAST_RESORT = 1e-4
 #: Strings of more letters, repeated ones aside, are no words with a letter doubled.
 LONGEST_WORD = 64
+#: Longer tokens, such as embedded files, hide no word, unless they only draw out some letters.
+LONGEST_TOKEN = 512
 
 _NOT_LETTERS = bytes([*range(0x00, 0x61), *range(0x7B, 0x80)])
 LETTERS = hashing.byte_classes(_NOT_LETTERS, lower=True)
@@ -58,6 +60,7 @@ TOKENS = hashing.byte_classes(hashing.SPACES, lower=True)
 SPELLED = hashing.byte_classes(bytes(b for b in _NOT_LETTERS if chr(b) not in LOOKALIKES), lower=True)
 _SIGNS = bytes(b for b in _NOT_LETTERS if not 48 <= b < 58)
 _REPEATS = re.compile(rb"(.)\1+", re.DOTALL)
+_DRAWN_OUT = re.compile(rb"(.)\1{3,}", re.DOTALL)
 _PUNCTUATION = bytes(b for b in _SIGNS if chr(b) not in LOOKALIKES)
 #: Codes of the character model: 0 between words, a-z, then groups of bytes of other letters.
 CODES = np.zeros(256, np.int32)
@@ -100,7 +103,14 @@ def character_costs(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: bytes, costs: list[float]) -> bytes:
-    """The likeliest word behind a lower-cased token: the Viterbi path through its lattice."""
+    """The likeliest word behind a lower-cased token: the Viterbi path through its lattice.
+
+    Tokens of more than ``LONGEST_TOKEN`` bytes, letters drawn out aside, give no word.
+    """
+    if len(token) > LONGEST_TOKEN:
+        token = _DRAWN_OUT.sub(rb"\1\1\1", token)
+        if len(token) > LONGEST_TOKEN:
+            return b""
     paths = {(0, 0): (0.0, b"")}
     for at, byte in enumerate(token):
         if _IS_LETTER[byte]:
@@ -418,5 +428,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     """The documents that score below ``threshold``, with the columns they had."""
-    scored = score(docs, learn(docs, labels), "_toxicity")
-    return scored.filter(F.col("_toxicity") < threshold).select(*docs.columns)
+    # Scoring adds columns; numbers as names keep the documents' own ones apart from them.
+    names = {name: name if name == "text" else str(n) for n, name in enumerate(docs.columns)}
+    scored = score(docs.toDF(*names.values()), learn(docs, labels))
+    return scored.filter(F.col("toxicity") < threshold).select(*[F.col(f"`{n}`").alias(c) for c, n in names.items()])

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import random
+import time
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +42,34 @@ def test_disguised_words_are_restored(spark, sf1):
     assert scores[1] > 0.5 > scores[2]
 
 
+def test_viterbi_finds_the_cheapest_of_all_readings():
+    # Made-up costs; every character's readings are tried in all combinations.
+    rng = random.Random(4)
+    costs = [rng.uniform(0.1, 9) for _ in range(toxicity.N_CODES ** 3)]
+
+    def cost(letters: tuple) -> float:
+        codes = [0, 0, *(int(toxicity.CODES[ord(c)]) for c in letters), 0]
+        return sum(costs[(a * toxicity.N_CODES + b) * toxicity.N_CODES + c] for a, b, c in zip(codes, codes[1:], codes[2:]))
+
+    for _ in range(300):
+        token = "".join(rng.choices("abst0137$!|-", k=rng.randint(1, 6)))
+        lattice = [[(c, 0.0)] if c.isalpha() else [("", 0.0)] if c == "-" else
+                   [(x, toxicity.LOOKALIKE) for x in toxicity.LOOKALIKES[c]] + [("", toxicity.EXTRA)] for c in token]
+        if any(a == b == c for a, b, c in zip(token, token[1:], token[2:])):
+            continue
+        readings = [("".join(x for x, _ in path), sum(n for _, n in path)) for path in product(*lattice)]
+        best = min(readings, key=lambda r: r[1] + cost(tuple(r[0])))[0]
+        assert toxicity.restore(token.encode(), costs).decode() == best, token
+
+
+def test_very_long_tokens_are_read_in_seconds():
+    start, costs = time.process_time(), [1.0] * toxicity.N_CODES ** 3
+    junk = "".join(random.Random(1).choices("abcdefgh0123456789+/", k=5_000_000)).encode()
+    assert toxicity.restore(junk, costs) == b""
+    assert toxicity.restore(b"b" + b"a" * 5_000_000 + b"d", costs) == b"bad"
+    assert time.process_time() - start < 10
+
+
 def test_mixed_disguises_are_restored(spark, sf1):
     model = toxicity.learn(spark.read.parquet(f"{sf1}/documents.parquet"), spark.read.parquet(f"{sf1}/labels.parquet"))
     # Made-up disguises of mild insults that occur in the sample texts.
@@ -101,6 +132,15 @@ def test_odd_documents_are_judged(spark):
     assert {r.lang_pred for r in rows if r.doc_id in (9, 14)} == {"xx"}
 
 
+def test_pipeline_keeps_columns_of_any_name(spark, sf001):
+    names = ["_id", "_sha", "_rows", "_toxicity", "toxicity", "restored_words", "document", "_a", "bad_id", "key_a"]
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("*", *[F.lit(n).alias(n) for n in names])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf001)
+        assert docs.columns[5:] == names, name
+        assert [tuple(r) for r in docs.select(*names).distinct().collect()] == [tuple(names)], name
+
+
 def test_pipeline_keeps_columns_and_most_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     before = docs.count()
