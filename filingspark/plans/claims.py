@@ -18,6 +18,7 @@ from filingspark.functions import (MONEY_SUM, clean_cnpj, is_archive_name, is_cl
                                    is_valid_cnpj, normalize_registration, parse_amount,
                                    quarter_label, year_label)
 from filingspark.functions.periods import archive_year
+from filingspark.functions.text import CLAIMS_WORDS
 from filingspark.plans import sql_text as sql
 from filingspark.sources import tables
 
@@ -349,18 +350,21 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 def expense_summary_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Summary over all ledger quarters, written as a table, CSV and ZIP.
 
-    Computes the summary once into Parquet under the run folder, exports it
-    from there and logs the number of summary rows. The enriched lines go to
-    ``validity`` with a flag for their tax id's check digits. Returns the
-    summary, largest total first.
+    The claims lines are stored once; the summary and the enriched lines are
+    made from them. The summary is exported from its stored copy, and its size
+    logged. The enriched lines go to ``validity`` with a flag for their tax
+    id's check digits. Returns the summary, largest total first.
     """
     from filingspark.session import run_dir
 
     out = out_dir or run_dir(spark, "expense_summary")
-    enrich_with_registry_job(spark, data_dir).write.mode("errorifexists").parquet(f"{out}/validity")
-    summary = expense_summary(tables.account_lines(spark, data_dir),
-                              tables.operator_registry(spark, data_dir))
-    return publish_summary(summary, out)
+    registry = tables.operator_registry(spark, data_dir)
+    lines = claims_lines(tables.account_lines(spark, data_dir)).select(
+        "archive_name", "member_name", "line_no", "reg_ans", "descricao", "vl_saldo_final")
+    # Descriptions are long; what is left to say is that these are claims.
+    claims = _materialize(lines.withColumn("descricao", F.lit(CLAIMS_WORDS[0])), f"{out}/claims")
+    enrich_with_registry(claims, registry).write.mode("errorifexists").parquet(f"{out}/validity")
+    return publish_summary(expense_summary(claims, registry), out)
 
 
 def publish_summary(summary: DataFrame, out: str) -> DataFrame:
@@ -373,6 +377,17 @@ def publish_summary(summary: DataFrame, out: str) -> DataFrame:
     return sort_summary(stored)
 
 
+def summarize_exports(exports: list[str], registry: DataFrame, out: str) -> DataFrame:
+    """Expense summary over consolidated ledgers that were exported as CSV, one folder each.
+
+    An export may lack columns that others have; its lines are NULL there.
+    """
+    from filingspark.sources.csv import consolidated_as_ledger, scan_consolidated_csv, union_by_name
+
+    ledgers = [scan_consolidated_csv(registry.sparkSession, path) for path in exports]
+    return publish_summary(expense_summary(consolidated_as_ledger(union_by_name(ledgers)), registry), out)
+
+
 def latest_quarters_expense_summary_job(spark: SparkSession, data_dir: str,
                                         out_dir: str | None = None, n: int = 3) -> DataFrame:
     """Both stages on the newest ``n`` archives: consolidated ledger and summary, exported."""

@@ -119,37 +119,6 @@ def operator_history(registry: DataFrame) -> DataFrame:
         F.lead(F.lit(1)).over(v).isNull().alias("atual"))
 
 
-def apply_snapshot(history: DataFrame, snapshot: DataFrame, as_of, key: str,
-                   attributes: list[str]) -> DataFrame:
-    """Merge a new snapshot into a type-2 history as of date ``as_of``.
-
-    Current versions whose attributes changed are closed at ``as_of`` and a
-    new current version is opened; new keys get a first version; keys absent
-    from the snapshot keep their current version open.
-    """
-    day = F.lit(as_of).cast("date")
-    current = history.filter("atual")
-    snap = snapshot.select(key, *attributes)
-    cmp = F.lit(True)
-    for c in attributes:
-        cmp = cmp & current[c].eqNullSafe(snap[c])
-    keys_changed = (current.join(snap, key).filter(~cmp).select(key))
-    closed = (current.join(keys_changed, key, "left_semi")
-              .withColumn("valido_ate", day).withColumn("atual", F.lit(False)))
-    kept_current = current.join(keys_changed, key, "left_anti")
-    past = history.filter(~F.col("atual"))
-    last_version = history.groupBy(key).agg(F.max("versao").alias("_v"))
-    new_keys = snap.join(current.select(key), key, "left_anti")
-    opened = (snap.join(keys_changed, key, "left_semi").unionByName(new_keys)
-              .join(last_version, key, "left")
-              .select(key, *attributes, day.alias("valido_de"), F.lit(None).cast("date").alias("valido_ate"),
-                      (F.coalesce(F.col("_v"), F.lit(0)) + 1).cast("int").alias("versao"),
-                      F.lit(True).alias("atual")))
-    cols = history.columns
-    return (past.select(*cols).unionByName(closed.select(*cols))
-            .unionByName(kept_current.select(*cols)).unionByName(opened.select(*cols)))
-
-
 def upsert_operator_dimension(dimension: DataFrame, registry: DataFrame) -> DataFrame:
     """Merge the registry's loadable operators into the dimension, with the action taken.
 

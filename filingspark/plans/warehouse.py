@@ -20,7 +20,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filingspark.functions import (MONEY, archive_quarter, archive_year, clean_cnpj,
+from filingspark.functions import (MONEY, MONEY_SUM, archive_quarter, archive_year, clean_cnpj,
                                    is_archive_name, is_claims, normalize_registration,
                                    parse_amount, parse_int_text, parse_point_decimal)
 from filingspark.functions.amounts import INTEGER_TEXT, POINT_DECIMAL
@@ -129,33 +129,23 @@ def build_expense_facts(ledger: DataFrame, registry: DataFrame) -> DataFrame:
 
 def aggregates_from_claims(claims: DataFrame, registry: DataFrame) -> DataFrame:
     """Summary table rows from projected claims lines (see :func:`build_expense_aggregates`)."""
-    return full_aggregates(claims, registry).drop("total_completo")
-
-
-def full_aggregates(claims: DataFrame, registry: DataFrame) -> DataFrame:
-    """Summary table rows with ``total_completo``, the total whatever its size."""
     positive = claims.filter(F.col("registro").isNotNull() & (F.col("valor") > 0))
     stats = registration_stats(positive.select("registro", "valor"))
     joined = stats.join(summary_groups(registry), "registro")
-    total = (F.col("s") * F.col("k"))
-    per = joined.select(*SUMMARY_KEYS, total.alias("_total"),
+    per = joined.select(*SUMMARY_KEYS, (F.col("s") * F.col("k")).cast(MONEY_SUM).alias("total_despesas"),
                         (F.col("s") * 100).cast("decimal(38,0)").alias("_c"), F.col("n").alias("_n"))
     # Mean rounded half-up to cents on whole cents with integer division: exact.
     mean = (F.signum("_c") * F.expr("(2 * abs(_c) + _n) div (2 * _n)") / 100)
-    shaped = per.select(*SUMMARY_KEYS,
-                        F.col("_total").try_cast(MONEY).alias("total_despesas"),
-                        mean.try_cast(MONEY).alias("media_despesas"),
-                        F.col("_total").alias("_sort"))
-    order = [F.col("_sort").desc()] + [F.col(c).asc_nulls_last() for c in SUMMARY_KEYS]
+    shaped = per.select(*SUMMARY_KEYS, "total_despesas", mean.cast(MONEY).alias("media_despesas"))
+    order = [F.col("total_despesas").desc()] + [F.col(c).asc_nulls_last() for c in SUMMARY_KEYS]
     with_ids = assign_ids(shaped, order)
-    return with_ids.select("id", clean_cnpj("cnpj").alias("cnpj"), "uf",
-                           "total_despesas", "media_despesas", F.col("_sort").alias("total_completo"))
+    return with_ids.select("id", clean_cnpj("cnpj").alias("cnpj"), "uf", "total_despesas", "media_despesas")
 
 
 def build_expense_aggregates(ledger: DataFrame, registry: DataFrame) -> DataFrame:
     """Summary table rows: cleaned tax id, state, total and mean, ids by total descending.
 
-    Values beyond ``decimal(15,2)`` are NULL here and reported by the type check.
+    A total sums many amounts, so its column is wider than theirs: ``decimal(25,2)``.
     """
     return aggregates_from_claims(projected_claims(ledger), registry)
 
@@ -520,10 +510,10 @@ def with_fact_rules(facts: DataFrame, dimension: DataFrame) -> DataFrame:
 
 
 def with_summary_rules(aggregates: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Summary rows with ``regras``: a missing or oversized value, or a tax id without an operator."""
+    """Summary rows with ``regras``: a missing value, or a tax id without an operator."""
     required = checks.null_columns(aggregates, ["cnpj", "total_despesas", "media_despesas"])
     broken = F.array_compact(F.array(
-        F.when(F.size(required) > 0, F.lit("not_null_or_type")),
+        F.when(F.size(required) > 0, F.lit("not_null")),
         F.when(F.col("cnpj").isNotNull() & ~F.col("_known"), F.lit("foreign_key"))))
     return (checks.with_parent_flag(aggregates, dimension, "cnpj")
             .select(*aggregates.columns, broken.alias("regras")))
@@ -537,8 +527,7 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     breaks, before any table is written. With ``on_error="fail"`` any broken
     rule raises :class:`LoadError` and no table is written; with
     ``"quarantine"`` the rows that break one go to ``quarantine/<table>``, whole
-    and with their rules, and the rest is loaded. A summary value too large for
-    its column is NULL there and stays readable in ``total_completo``.
+    and with their rules, and the rest is loaded.
     Returns one report row per table: rows loaded and rows set aside.
     ``claims`` may pass in an already stored :func:`projected_claims` of the
     ledger, so a caller that needs it too reads the ledger once.
@@ -556,7 +545,7 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     facts = assign_ids(fact_rows_from_claims(claims, registry), FACT_ORDER).select(*FACT_COLUMNS)
     staged = {
         "despesas_consolidadas": _write(with_fact_rules(facts, dimension), f"{staging}/facts"),
-        "despesas_agregadas": _write(with_summary_rules(full_aggregates(claims, registry), dimension),
+        "despesas_agregadas": _write(with_summary_rules(aggregates_from_claims(claims, registry), dimension),
                                      f"{staging}/aggregates"),
     }
     counts = {name: df.agg(F.count_if(F.size("regras") == 0).alias("good"),
@@ -570,7 +559,7 @@ def load_warehouse(spark: SparkSession, ledger: DataFrame, registry: DataFrame,
     report = [("operadoras", f"{out_dir}/operadoras", dimension.count(), rejects.count())]
     for name, df in staged.items():
         df.filter(F.size("regras") > 0).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
-        good = df.filter(F.size("regras") == 0).drop("regras", "total_completo")
+        good = df.filter(F.size("regras") == 0).drop("regras")
         write_warehouse_table(good, out_dir, name)
         report.append((name, f"{out_dir}/{name}", counts[name].good, counts[name].bad))
     return spark.createDataFrame(report, "tabela string, caminho string, linhas bigint, rejeitadas bigint")
@@ -639,11 +628,9 @@ def classify_operator_rows(ops: DataFrame) -> DataFrame:
 
 def classify_summary_rows(summary: DataFrame, operators: DataFrame) -> DataFrame:
     """Summary load rows typed, with the first rule each breaks (NULL when loadable)."""
-    def money(c):
-        return F.when(_integer_digits(F.col(c)) <= MAX_INTEGER_DIGITS, parse_point_decimal(c))
-
-    typed = summary.select("*", money("total_despesas").alias("_total"),
-                           money("media_despesas").alias("_media"))
+    mean, total = F.col("media_despesas"), F.col("total_despesas")
+    typed = summary.select("*", F.when(total.rlike(POINT_DECIMAL), total.try_cast(MONEY_SUM)).alias("_total"),
+                           F.when(_integer_digits(mean) <= MAX_INTEGER_DIGITS, parse_point_decimal(mean)).alias("_media"))
     flagged = checks.with_parent_flag(typed, operators, "cnpj")
     bad_type = ((F.length("cnpj") > CNPJ_MAX) | (F.length("uf") > UF_MAX)
                 | (F.col("total_despesas").isNotNull() & F.col("_total").isNull())
@@ -748,8 +735,8 @@ WITH l AS (
   GROUP BY ALL
 )
 SELECT row_number() OVER (ORDER BY s DESC, razao_social, uf, cnpj, registro, modalidade) AS id,
-       {sql.clean_cnpj('cnpj')} AS cnpj, uf, TRY_CAST(s AS DECIMAL(15,2)) AS total_despesas,
-       TRY_CAST(sign(s) * ((2 * abs(s * 100)::HUGEINT + n) // (2 * n)) / 100 AS DECIMAL(15,2))
+       {sql.clean_cnpj('cnpj')} AS cnpj, uf, s::DECIMAL(25,2) AS total_despesas,
+       CAST(sign(s) * ((2 * abs(s * 100)::HUGEINT + n) // (2 * n)) / 100 AS DECIMAL(15,2))
          AS media_despesas
 FROM g
 """

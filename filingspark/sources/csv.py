@@ -1,8 +1,9 @@
-"""Delimited text in and out: registry and ledger CSV readers, typed loads, BOM writer.
+"""Delimited text in and out: registry and ledger CSV readers, BOM writer.
 
-Every reader binds columns with an explicit schema or reads all-text and
-casts later; nothing infers types. Quotes inside quoted fields are doubled
-(``escape='"'``), as the filings and load files write them.
+Every reader reads all columns as text; nothing infers types. Quotes inside
+quoted fields are doubled (``escape='"'``), as the filings and load files write
+them, and a line break inside quotes belongs to its field (as a line feed). One file is
+therefore read by one task: large inputs come as several files.
 """
 
 from __future__ import annotations
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "\ufeff"
-# Options shared by every ';' file these jobs read or write.
-SEMICOLON_CSV = {"sep": ";", "header": "true", "quote": '"', "escape": '"'}
+# Options shared by every ';' file these jobs read.
+SEMICOLON_CSV = {"sep": ";", "header": "true", "quote": '"', "escape": '"', "multiLine": "true"}
 # How values are written: as they are, with NULL as an empty field.
 TEXT_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "nullValue": "",
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -26,17 +27,6 @@ def normalize_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.strip().upper() for c in df.columns])
 
 
-def require_column(frames: list[DataFrame], name: str = "DESCRICAO") -> list[DataFrame]:
-    """The frames that have column ``name`` (after header normalization); others are skipped."""
-    return [f for f in frames if name in normalize_headers(f).columns]
-
-
-def select_available(df: DataFrame, columns: list[str]) -> DataFrame:
-    """The wanted columns that exist, in the wanted order."""
-    present = set(df.columns)
-    return df.select(*[c for c in columns if c in present])
-
-
 def scan_registry_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Operator registry report: Latin-1 ``;`` CSV with a header, all columns as text."""
     df = (spark.read.options(**SEMICOLON_CSV).option("encoding", encoding)
@@ -51,20 +41,6 @@ def scan_consolidated_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.toDF(*[c.lstrip(BOM) for c in df.columns])
 
 
-def load_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Load ``;`` UTF-8 CSV by position into declared types, failing on any bad row.
-
-    The header is skipped, an unquoted empty field is NULL and a quoted empty
-    field stays empty text. Callers must run an action that reads every
-    column (``count`` alone can skip malformed columns).
-    """
-    return (spark.read.schema(schema).options(**SEMICOLON_CSV)
-            .option("encoding", "UTF-8").option("mode", "FAILFAST")
-            .option("nullValue", UNUSED_NULL_MARKER).option("emptyValue", "")
-            .option("enforceSchema", "true")
-            .csv(path))
-
-
 def plain_numbers(df: DataFrame) -> DataFrame:
     """Doubles as plain decimals, so the text never holds exponent notation."""
     return df.select(*[F.col(f.name).cast("decimal(38,10)").alias(f.name)

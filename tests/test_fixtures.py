@@ -210,18 +210,6 @@ def test_rule_violations_are_caught(spark, warehouse_tables):
     assert rules == {1: "type", 2: "type", 3: "type", 4: "extra_column", 5: "type"}
 
 
-def test_typed_load_rejects_extra_column(spark, scratch_dir):
-    from pyspark.sql import types as T
-    path = os.path.join(scratch_dir, "facts.csv")
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write("cnpj;ano;trimestre;valor_despesas\nA;2025;1;1.00\nA;2025;1;1.00;x\n")
-    schema = T.StructType([T.StructField("cnpj", T.StringType()), T.StructField("ano", T.IntegerType()),
-                           T.StructField("trimestre", T.IntegerType()),
-                           T.StructField("valor_despesas", T.DecimalType(15, 2))])
-    with pytest.raises(Exception):
-        csvio.load_typed_csv(spark, path, schema).collect()
-
-
 def test_zip_and_bom_sinks(spark, scratch_dir):
     # Invented rows with a separator, quotes and accents inside values.
     df = spark.createDataFrame([("a;b", 'say "hi"', "ção", 1.5), ("x", None, "", 12345678.9)],
@@ -366,34 +354,3 @@ def test_load_files_into_warehouse(spark, scratch_dir):
                                                              "despesas_consolidadas")).collect()}
     assert rules == {"not_null", "range", "foreign_key", "type", "extra_column"}
     assert report["despesas_agregadas"][1] == 2
-
-
-def test_require_column_and_select_available(spark):
-    a = spark.createDataFrame([("1", "x", "9")], "reg_ans string, descricao string, extra string")
-    b = spark.createDataFrame([("2",)], "REG_ANS string")
-    kept = csvio.require_column([a, b], "DESCRICAO")
-    assert len(kept) == 1
-    picked = csvio.select_available(csvio.normalize_headers(kept[0]),
-                                    ["REG_ANS", "DESCRICAO", "VL_SALDO_FINAL"])
-    assert picked.columns == ["REG_ANS", "DESCRICAO"]
-
-
-def test_history_snapshot_closes_changed_and_opens_new(spark):
-    import datetime as dt
-
-    from filingspark.plans import registry
-    # Invented operators: A keeps its state, B moves from RJ to SP, C is new.
-    hist = spark.createDataFrame(
-        [("A", "SP", dt.date(2020, 1, 1), None, 1, True),
-         ("B", "MG", dt.date(2019, 1, 1), dt.date(2020, 1, 1), 1, False),
-         ("B", "RJ", dt.date(2020, 1, 1), None, 2, True)],
-        "registro string, uf string, valido_de date, valido_ate date, versao int, atual boolean")
-    snap = spark.createDataFrame([("A", "SP"), ("B", "SP"), ("C", "BA")], "registro string, uf string")
-    out = sorted(tuple(r) for r in registry.apply_snapshot(hist, snap, "2024-06-30", "registro",
-                                                           ["uf"]).collect())
-    day = dt.date(2024, 6, 30)
-    assert out == [("A", "SP", dt.date(2020, 1, 1), None, 1, True),
-                   ("B", "MG", dt.date(2019, 1, 1), dt.date(2020, 1, 1), 1, False),
-                   ("B", "RJ", dt.date(2020, 1, 1), day, 2, False),
-                   ("B", "SP", day, None, 3, True),
-                   ("C", "BA", day, None, 1, True)]
