@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingspark.functions import (MONEY_SUM, archive_quarter, archive_year, clean_cnpj, is_archive_name,
-                                   is_claims, normalize_registration, parse_amount, quarter_index)
+                                   is_claims, normalize_registration, parse_amount, quarter_index,
+                                   strip_space)
 from filingspark.sources import tables
 
 ATTRIBUTES = ["cnpj", "razao_social", "nome_fantasia", "modalidade", "uf"]
@@ -90,6 +91,27 @@ def claims_by_registry_of_the_time(ledger: DataFrame, snapshots: DataFrame) -> D
                  F.count("registro").alias("n_registros")))
 
 
+def active_operators_over_time(snapshots: DataFrame) -> DataFrame:
+    """``snapshot_date, uf, ativos, entradas, saidas``: operators per state and report, and who came and went.
+
+    Every listing counts on its own date, and on the next one as having been
+    there before. Where only one of the two holds, an operator came or went.
+    """
+    dates = snapshots.select("snapshot_date").distinct()
+    # One row per report date, so this window stays small.
+    dates = dates.withColumn("next", F.lead("snapshot_date").over(Window.orderBy("snapshot_date")))
+    listed = (snapshots.groupBy("snapshot_date", normalize_registration("registro_operadora").alias("registro"))
+              .agg(F.min(F.upper(strip_space("uf"))).alias("uf")).join(dates, "snapshot_date"))
+    seen = F.explode(F.array(F.struct(F.col("snapshot_date").alias("day"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+                             F.struct(F.col("next").alias("day"), F.lit(0).alias("now"), F.lit(1).alias("before"))))
+    states = (listed.select("registro", "uf", seen.alias("seen")).filter("seen.day is not null")
+              .groupBy("registro", "uf", F.col("seen.day").alias("snapshot_date"))
+              .agg(F.max("seen.now").alias("now"), F.max("seen.before").alias("before")))
+    return states.groupBy("snapshot_date", "uf").agg(
+        F.count_if(F.col("now") == 1).alias("ativos"), F.count_if(F.col("now") > F.col("before")).alias("entradas"),
+        F.count_if(F.col("now") < F.col("before")).alias("saidas"))
+
+
 def operator_history_snapshots_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the history of all reports but the newest, then merge that one into it."""
     from filingspark.session import run_dir
@@ -108,3 +130,7 @@ def operator_history_snapshots_job(spark: SparkSession, data_dir: str, out_dir:
 def claims_by_registry_of_the_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return claims_by_registry_of_the_time(tables.account_lines(spark, data_dir),
                                           tables.read_table(spark, data_dir, tables.REGISTRY_SNAPSHOTS))
+
+
+def active_operators_over_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return active_operators_over_time(tables.read_table(spark, data_dir, tables.REGISTRY_SNAPSHOTS))

@@ -47,7 +47,8 @@ def read_stream(spark: SparkSession, path: str, max_files: int | None = None,
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run(query) -> None:
+def finish(query) -> None:
+    """Wait until a query has read all that has landed; raise what stopped it, if anything did."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()
@@ -99,7 +100,7 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
     query = (read_stream(spark, source, max_files, schema).writeStream
              .foreachBatch(on_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
-    _run(query)
+    finish(query)
     return existing()
 
 
@@ -134,7 +135,7 @@ def claims_totals(spark: SparkSession, source: str, target: str, checkpoint: str
 
     query = (totals.writeStream.outputMode("update").foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    finish(query)
     return latest_totals(table)
 
 
@@ -165,7 +166,7 @@ def parse_filing_members(spark: SparkSession, source: str, target: str, checkpoi
     query = (rows.writeStream.format("parquet").option("path", target)
              .option("checkpointLocation", checkpoint).outputMode("append")
              .trigger(availableNow=True).start())
-    _run(query)
+    finish(query)
     return spark.read.parquet(target)
 
 
@@ -199,7 +200,7 @@ def load_expense_files(spark: SparkSession, source: str, operators: DataFrame, t
 
     query = (read_stream(spark, source, max_files).writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+    finish(query)
     return committed_loads(table)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filingspark.plans import ledger, warehouse
 from filingspark.sources import members, tables
-from filingspark.streaming import jobs
+from filingspark.streaming import jobs, state_totals
 from support import assert_same_rows, spark_rows
 
 
@@ -139,3 +139,31 @@ def test_two_streams_feed_one_table(spark, ledger_pieces, scratch_dir):
     jobs.ingest_account_lines(spark, landing, target, os.path.join(scratch_dir, "one"))
     result = jobs.ingest_account_lines(spark, other, target, os.path.join(scratch_dir, "two"))
     same_rows(result, ledger.dedupe_account_lines(lines))
+
+
+def test_state_totals_don_t_depend_on_the_order_of_arrival(spark, ledger_pieces, scratch_dir, sf001):
+    from test_patterns import claims_lines, registration
+
+    _, landing, pieces = ledger_pieces
+    registry, states = tables.operator_registry(spark, sf001), {}
+    for r in registry.collect():
+        key = registration(r.registro_operadora)
+        states[key] = min((s for s in (states.get(key), r.uf) if s is not None), default=None)
+    latest = {}
+    for key, account, about, filed, value in claims_lines(spark, sf001):
+        newest, total = latest.get((key, account, about), (filed, 0))
+        if filed >= newest:
+            latest[key, account, about] = filed, value + (total if filed == newest else 0)
+    expected = {}
+    for (key, _, about), (_, value) in latest.items():
+        total, known = expected.setdefault((states.get(key), about // 4 * 10 + about % 4 + 1), [0, set()])
+        expected[states.get(key), about // 4 * 10 + about % 4 + 1][0] = total + value
+        known.add(key)
+    # The newest lines arrive first, the oldest come twice, and the stream stops in between.
+    target, checkpoint = os.path.join(scratch_dir, "states"), os.path.join(scratch_dir, "states-ckpt")
+    for at, piece in enumerate([pieces[3], pieces[0], pieces[1], pieces[0], pieces[2]]):
+        shutil.copy(piece, os.path.join(landing, f"s{at}.parquet"))
+        if at in (1, 4):
+            rows = state_totals.maintain_state_totals(spark, landing, registry, target, checkpoint, max_files=1).collect()
+    assert {(r.uf, r.periodo): (int(r.total * 100), r.n_registros) for r in rows} == {
+        key: (total, len(known)) for key, (total, known) in expected.items()}
