@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from filingspark.plans import ledger, warehouse
 from filingspark.sources import members, tables
-from filingspark.streaming import jobs, state_totals
+from filingspark.streaming import jobs, late_filers, state_totals
 from support import assert_same_rows, spark_rows
 
 
@@ -167,3 +167,35 @@ def test_state_totals_don_t_depend_on_the_order_of_arrival(spark, ledger_pieces,
             rows = state_totals.maintain_state_totals(spark, landing, registry, target, checkpoint, max_files=1).collect()
     assert {(r.uf, r.periodo): (int(r.total * 100), r.n_registros) for r in rows} == {
         key: (total, len(known)) for key, (total, known) in expected.items()}
+
+
+def test_late_filers_are_reported_once_whatever_the_batches(spark, ledger_pieces, scratch_dir):
+    import re
+    from datetime import date, timedelta
+
+    from test_patterns import registration
+
+    lines, landing, pieces = ledger_pieces
+    rows = lines.select("reg_ans", "archive_name", F.unix_micros("received_at").alias("at")).collect()
+    filed, newest = {}, max(r.at for r in rows)
+    for r in rows:
+        if r.reg_ans is not None and re.fullmatch(r"[1-4]T\d{4}\.zip", r.archive_name):
+            key = registration(r.reg_ans), int(r.archive_name[2:6]) * 4 + int(r.archive_name[0]) - 1
+            filed[key] = min(filed.get(key, r.at), r.at)
+    day, expected = 86_400_000_000, {}
+    for (key, before), at in filed.items():
+        year, quarter = divmod(before + 1, 4)
+        last = date(year + quarter // 3, (quarter * 3 + 3) % 12 + 1, 1) - timedelta(1)
+        limit = last + timedelta(75)
+        end = (limit - date(1970, 1, 1)).days
+        after = filed.get((key, before + 1))
+        if at // day <= end and (after is None or after // day > end) and newest // day > end:
+            expected[key, year * 10 + quarter + 1] = limit, after
+    target, checkpoint = os.path.join(scratch_dir, "late"), os.path.join(scratch_dir, "late-ckpt")
+    for at, piece in enumerate([*pieces, pieces[1]]):
+        shutil.copy(piece, os.path.join(landing, f"l{at}.parquet"))
+        os.utime(os.path.join(landing, f"l{at}.parquet"), (1_700_000_000 + at, 1_700_000_000 + at))
+        if at in (1, 4):
+            alerts = late_filers.alert_late_filers(spark, landing, target, checkpoint, max_files=1)
+    got = alerts.withColumn("recebido_em", F.unix_micros("recebido_em")).collect()
+    assert {(r.registro, r.periodo): (r.prazo, r.recebido_em) for r in got} == expected and len(got) == len(expected) > 0
