@@ -2,8 +2,8 @@
 
 Every reader reads all columns as text; nothing infers types. Quotes inside
 quoted fields are doubled (``escape='"'``), as the filings and load files write
-them, and a line break inside quotes belongs to its field (as a line feed). One file is
-therefore read by one task: large inputs come as several files.
+them. A line break inside quotes belongs to its field, as a line feed. One file
+is therefore read by one task: large inputs come as several files.
 """
 
 from __future__ import annotations
