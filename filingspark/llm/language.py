@@ -4,10 +4,12 @@ A suffix automaton of sample text per language knows every string that occurs
 in the sample. A text is parsed word by word into the longest phrases that the
 automaton knows; text in another language breaks into more of them. The number
 of phrases, normalised by the sample's size, estimates the cross-entropy, and
-the language that needs the fewest wins. Learning takes at most
-``SAMPLE_DOCUMENTS`` documents and ``SAMPLE_BYTES`` bytes of distinct words
-for each language, chosen by hash from the whole texts; all texts are judged
-whole.
+the language that needs the fewest wins.
+
+Learning takes ``SAMPLE_DOCUMENTS`` documents for each language, chosen by
+hash, with all their distinct words. A word counts for the language that has
+it in the most sampled texts, so quotations and mislabelled texts do not teach
+one language the common words of another. All texts are judged whole.
 """
 
 from __future__ import annotations
@@ -24,8 +26,7 @@ from filingspark.llm import hashing
 from filingspark.llm.frames import documents
 from filingspark.session import ship_package
 
-SAMPLE_DOCUMENTS = 100
-SAMPLE_BYTES = 40_000
+SAMPLE_DOCUMENTS = 50
 UNKNOWN = "und"
 LETTERS = hashing.byte_classes(bytes([*range(0x00, 0x61), *range(0x7B, 0x80)]), lower=True)
 
@@ -69,24 +70,18 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return then
 
 
-def _sample_text(texts: list[str]) -> bytes:
-    """Distinct words of the texts by hash, one NUL between them, up to SAMPLE_BYTES."""
-    seen: dict[int, bytes] = {}
-    for words in hashing.read_words(pa.array(texts, pa.string()), LETTERS):
-        hashes, at = np.unique(words.hash, return_index=True)
-        size = words.end[at] - words.start[at] + 1
-        fits = np.cumsum(size) - size < SAMPLE_BYTES
-        for key, start, end in zip(hashes[fits].tolist(), words.start[at[fits]].tolist(), words.end[at[fits]].tolist()):
-            seen[key] = words.text[start:end].tobytes()
-    return b"\0".join(word for _, word in sorted(seen.items()))[:SAMPLE_BYTES]
-
-
-def _sample_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text as the words that a sample can take from it."""
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each text, one per row."""
     for batch in batches:
-        texts = [_sample_text([text.as_py()]).replace(b"\0", b" ").decode(errors="ignore")
-                 for text in batch.column("text")]
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+        texts = batch.column("text")
+        for words in hashing.read_words(texts, LETTERS):
+            for row, (first, end) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
+                _, at = np.unique(words.hash[first:end], return_index=True)
+                found = [words.text[a:b].tobytes() for a, b in
+                         zip(words.start[first + at].tolist(), words.end[first + at].tolist())]
+                key = batch.slice(words.row + row, 1).select(["lang", "id_hash", "key_a", "key_b"])
+                same = key.take(pa.array(np.zeros(len(found), np.int64)))
+                yield same.append_column("word", pa.array(found, pa.binary()))
 
 
 def learn(docs: DataFrame) -> Languages:
@@ -99,18 +94,18 @@ def learn(docs: DataFrame) -> Languages:
         F.hash("text", "doc_id").alias("key_b"), "text")
     sample = keyed.select(key).withColumn("rank", F.expr(rank)).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     # Repeated rows share a key; each is taken once.
-    rows = (keyed.join(F.broadcast(sample.select(key).distinct()), key)
-            .mapInArrow(_sample_texts, keyed.schema).dropDuplicates(key)
-            .orderBy(key).select("lang", "text").collect())
-    texts: dict[str, list[str]] = {}
-    for row in rows:
-        texts.setdefault(row.lang, []).append(row.text)
-    first = _automata(texts)
-    return _automata({name: _clearest(texts[name], n, first) for n, name in enumerate(first.names)})
-
-
-def _automata(texts: dict[str, list[str]]) -> Languages:
-    samples = {name: sample for name, found in texts.items() if (sample := _sample_text(found))}
+    words = (keyed.join(F.broadcast(sample.select(key).distinct()), key)
+             .mapInArrow(_distinct_words, "lang string, id_hash long, key_a long, key_b int, word binary")
+             .distinct().groupBy("lang", "word").agg(F.count(F.lit(1)).alias("texts")))
+    own = (words.withColumn("most", F.expr("max(texts) over (partition by word)"))
+           .filter("texts = most").orderBy("lang", F.xxhash64("word"), "word").select("lang", "word").collect())
+    samples: dict[str, list[bytes]] = {}
+    for row in own:
+        samples.setdefault(row.lang, []).append(bytes(row.word))
+    return _automata({name: b"\0".join(found) for name, found in samples.items()})
+
+
+def _automata(samples: dict[str, bytes]) -> Languages:
     codes = np.zeros(256, np.int64)
     used = sorted(set(b"".join(samples.values())) - {0})
     codes[used] = np.arange(1, len(used) + 1)
@@ -127,19 +122,6 @@ def _automata(texts: dict[str, list[str]]) -> Languages:
     return Languages(list(samples), tables, costs, codes)
 
 
-def _clearest(texts: list[str], own: int, languages: Languages) -> list[str]:
-    """The half of a language's texts that other languages fit worst; leaves out mixed and mislabelled ones."""
-    gain = np.concatenate([_gain(_parse_costs(words, languages), own)
-                           for words in hashing.read_words(pa.array(texts, pa.string()), LETTERS)])
-    best = np.argsort(-gain, kind="stable")[:max(1, len(texts) // 2)]
-    return [texts[n] for n in best.tolist()]
-
-
-def _gain(costs: np.ndarray, own: int) -> np.ndarray:
-    others = np.delete(costs, own, axis=0).min(axis=0)
-    return np.where(costs[own] > 0, 1 - costs[own] / np.maximum(others, 1e-9), -np.inf)
-
-
 def _parse_costs(words: hashing.Words, languages: Languages) -> np.ndarray:
     """Normalised phrases of each text, by language; infinite in spare rows, of which there is at least one."""
     # Each distinct word is parsed once.
