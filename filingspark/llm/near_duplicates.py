@@ -7,11 +7,11 @@ into buckets; two sets of similarity 0.8 share none of the ``BANDS`` buckets
 with a chance of about 3 in a million. Every link is confirmed on the full sets.
 
 Equal sets are merged first and take part once. Each member of a bucket is
-compared with the bucket's first one. Only buckets with members that are not
-linked to the first one are compared in full: in blocks of at most about
-``BLOCK`` members each, inside tasks that return the few links that join
-groups. That finds the same groups as comparing all pairs, since another link
-inside one group cannot change the result.
+compared with the bucket's first one. Members without a link to it, the strays,
+are then compared with the whole bucket: in blocks of about ``BLOCK`` members
+or ``BLOCK_SHINGLES`` shingles each, inside tasks that return the few links that
+join groups. That finds the same groups as comparing all pairs, since another
+link inside one group cannot change the result.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filingspark.llm import hashing
@@ -34,6 +34,7 @@ PERMUTATIONS = 48
 BAND_SIZE = 4
 BANDS = 2 * PERMUTATIONS // BAND_SIZE
 BLOCK = 512
+BLOCK_SHINGLES = 1 << 20
 CLASSES = hashing.byte_classes(hashing.SPACES, lower=True)
 _FACTORS = np.random.default_rng(7).integers(1 << 62, size=PERMUTATIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -173,12 +174,20 @@ def _remaining_links(buckets: DataFrame, links: DataFrame, sets: DataFrame) -> D
     """Links within buckets that have members without a link to the first one."""
     linked = links.select(F.col("a").alias("low"), F.col("b").alias("node"), F.lit(True).alias("linked"))
     labelled = (buckets.filter("members > 2").join(linked, ["low", "node"], "left")
-                .withColumn("component", F.when(F.col("linked"), F.col("low")).otherwise(F.col("node"))))
-    mixed = labelled.filter("component <> low").select("bucket").distinct()
-    blocks = F.ceil(F.col("members") / BLOCK)
-    own = F.pmod(F.xxhash64("node"), blocks)
-    # Every two blocks of a bucket meet once; a bucket of one block meets itself.
-    others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda n: (n != own) | (blocks == 1))
+                .withColumn("component", F.when(F.col("linked"), F.col("low")).otherwise(F.col("node")))
+                .withColumn("stray", F.col("component") != F.col("low")))
+
+    def blocks(chosen: Column) -> Column:
+        members, shingles = F.count_if(chosen), F.sum(F.when(chosen, F.col("n_shingles")))
+        return F.greatest(F.ceil(members / BLOCK), F.ceil(shingles / BLOCK_SHINGLES))
+
+    mixed = (labelled.groupBy("bucket").agg(blocks(F.col("stray")).alias("strays"), blocks(~F.col("stray")).alias("rest"))
+             .filter("strays > 0"))
+    # Strays have the first block numbers. Members linked to the first one need no comparison with each other.
+    hashed = F.xxhash64("node")
+    own = F.when(F.col("stray"), F.pmod(hashed, "strays")).otherwise(F.col("strays") + F.pmod(hashed, "rest"))
+    met = F.when(F.col("stray"), F.col("strays") + F.col("rest")).otherwise(F.col("strays"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), met - 1), lambda n: n != own)
     placed = (labelled.join(stored(mixed, "near-mixed"), "bucket")
               .select("bucket", "node", "component", own.alias("own"), F.explode(others).alias("other"))
               .select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
@@ -202,7 +211,7 @@ def near_duplicate_groups(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFra
                .select("set_a", "set_b", "n_shingles", "one.*", "smallest"))
 
     ends = sketched.join(classes.select("node"), "node", "left_semi").select(
-        "node", F.explode("bands").alias("bucket"))
+        "node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = stored(ends.groupBy("bucket").agg(F.min("node").alias("low"), F.count(F.lit(1)).alias("members"))
                     .filter("members > 1"), "near-shared")
     buckets = stored(ends.join(shared, "bucket"), "near-buckets")

@@ -70,6 +70,22 @@ def test_members_that_differ_from_the_first_are_still_linked(spark, monkeypatch)
     assert {r.component_id for r in got.collect()} == {0}
 
 
+def test_many_loosely_similar_texts_are_grouped_like_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 100)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 3000)
+    base = words(8, 60)
+    # Every text changes three words of one template, two texts in ten the same ones and one more.
+    rows = []
+    for n in range(1500):
+        text, one = list(base), n - (n % 10 == 1)
+        text[one % 55:one % 55 + 3] = [f"a{one}", f"b{one}", f"c{one}"]
+        if n != one:
+            text[-1] = f"d{n}"
+        rows.append((n, " ".join(text)))
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted_rows(got.select("doc_id", "n_shingles", "component_id")) == near_groups(rows, 4)
+
+
 def test_repeated_passages_match_counting_all_windows(spark):
     docs = documents(spark)
     shared = words(7, 35)
