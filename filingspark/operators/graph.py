@@ -10,7 +10,7 @@ checkpointed, so lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from filingspark.session import checkpoint_root
@@ -40,6 +40,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
+def _fingerprint(edges: DataFrame) -> Row:
+    """Number of distinct edges and two digests of them all; equal for equal edge sets."""
+    return edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b")), F.bit_xor(F.xxhash64("b", "a"))).first()
+
+
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
     """``node, component`` for every node; ``component`` is the smallest node of its component.
 
@@ -50,12 +55,13 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None) -> Da
     current = edges.select("a", "b").filter(F.col("a") != F.col("b")).distinct().checkpoint()
     # The number of edges never grows, so each round is kept in as few files as the first needs.
     tasks = 1 + current.count() // EDGES_PER_TASK
+    before = _fingerprint(current)
     while True:
-        nxt = _small_star(_large_star(current)).coalesce(tasks).checkpoint()
-        changed = (nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count())
-        current = nxt
-        if changed == 0:
+        current = _small_star(_large_star(current)).coalesce(tasks).checkpoint()
+        after = _fingerprint(current)
+        if after == before:
             break
+        before = after
     linked = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = (current.select(F.col("b").alias("node")).distinct()
              .join(linked.select("node"), "node", "left_anti")
