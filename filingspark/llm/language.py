@@ -7,9 +7,10 @@ of phrases, normalised by the sample's size, estimates the cross-entropy, and
 the language that needs the fewest wins.
 
 Learning takes ``SAMPLE_DOCUMENTS`` documents for each language, chosen by
-hash, with all their distinct words. A word counts for the language that has
-it in the most sampled texts, so quotations and mislabelled texts do not teach
-one language the common words of another. All texts are judged whole.
+hash, and reads them whole. It takes the words that more than ``RARE_PERCENT``
+of a language's sampled texts use, each for the language that has it in the most
+texts, so quotations and mislabelled texts do not teach one language the words
+of another. All texts are judged whole.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from filingspark.llm import hashing
 from filingspark.llm.frames import documents
 from filingspark.session import ship_package
 
-SAMPLE_DOCUMENTS = 50
+SAMPLE_DOCUMENTS = 200
+RARE_PERCENT = 1
 UNKNOWN = "und"
 LETTERS = hashing.byte_classes(bytes([*range(0x00, 0x61), *range(0x7B, 0x80)]), lower=True)
 
@@ -79,7 +81,7 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 _, at = np.unique(words.hash[first:end], return_index=True)
                 found = [words.text[a:b].tobytes() for a, b in
                          zip(words.start[first + at].tolist(), words.end[first + at].tolist())]
-                key = batch.slice(words.row + row, 1).select(["lang", "id_hash", "key_a", "key_b"])
+                key = batch.slice(words.row + row, 1).select(["lang", "sampled", "id_hash", "key_a", "key_b"])
                 same = key.take(pa.array(np.zeros(len(found), np.int64)))
                 yield same.append_column("word", pa.array(found, pa.binary()))
 
@@ -94,11 +96,13 @@ def learn(docs: DataFrame) -> Languages:
         F.hash("text", "doc_id").alias("key_b"), "text")
     sample = keyed.select(key).withColumn("rank", F.expr(rank)).filter(F.col("rank") <= SAMPLE_DOCUMENTS)
     # Repeated rows share a key; each is taken once.
-    words = (keyed.join(F.broadcast(sample.select(key).distinct()), key)
-             .mapInArrow(_distinct_words, "lang string, id_hash long, key_a long, key_b int, word binary")
-             .distinct().groupBy("lang", "word").agg(F.count(F.lit(1)).alias("texts")))
+    chosen = sample.select(key).distinct().withColumn("sampled", F.expr("count(*) over (partition by lang)"))
+    words = (keyed.join(F.broadcast(chosen), key).mapInArrow(
+        _distinct_words, "lang string, sampled long, id_hash long, key_a long, key_b int, word binary")
+             .distinct().groupBy("lang", "sampled", "word").agg(F.count(F.lit(1)).alias("texts")))
     own = (words.withColumn("most", F.expr("max(texts) over (partition by word)"))
-           .filter("texts = most").orderBy("lang", F.xxhash64("word"), "word").select("lang", "word").collect())
+           .filter((F.col("texts") == F.col("most")) & (100 * F.col("texts") > RARE_PERCENT * F.col("sampled")))
+           .orderBy("lang", F.xxhash64("word"), "word").select("lang", "word").collect())
     samples: dict[str, list[bytes]] = {}
     for row in own:
         samples.setdefault(row.lang, []).append(bytes(row.word))
