@@ -8,27 +8,42 @@ ranges that differ, and only the lines of groups that differ are read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 KEY = ["member_name", "line_no"]
+PLACE = ["line_range", "member_group"]
 LINES_PER_RANGE = 256
 GROUPS = 64
 DIGEST = ["n", "total", "mixed"]
 
 
+def arranged_lines(ledger: DataFrame) -> DataFrame:
+    """The ledger's distinct lines in the partitions and order of a stored copy.
+
+    The partitions that the files need also bring equal lines together, so the
+    lines are shuffled once, and one sort serves both the files and the repeats.
+    """
+    placed = ledger.withColumns({
+        "line_range": F.floor(F.col("line_no") / LINES_PER_RANGE).cast("int"),
+        "member_group": F.pmod(F.xxhash64("member_name"), F.lit(GROUPS)).cast("int")})
+    equal = Window.partitionBy(*PLACE, *KEY, *[c for c in ledger.columns if c not in KEY]).orderBy("line_no")
+    return (placed.repartitionByRange(*PLACE, "member_name").withColumn("copy_no", F.row_number().over(equal))
+            .filter("copy_no = 1").drop("copy_no").sortWithinPartitions(*PLACE))
+
+
 def store_copy(ledger: DataFrame, path: str) -> None:
-    """Store a ledger, whose lines ``member_name`` and ``line_no`` identify, with its digests under a new ``path``."""
-    group = F.pmod(F.xxhash64("member_name"), F.lit(GROUPS)).cast("int")
-    lines = (ledger.withColumn("line_range", F.floor(F.col("line_no") / LINES_PER_RANGE).cast("int"))
-             .withColumn("member_group", group))
+    """Store a ledger with its digests under a new ``path``.
+
+    Lines equal in every column are stored once; ``member_name`` and ``line_no`` identify those that stay.
+    """
+    lines = arranged_lines(ledger)
     # Sorted by group, so that readers skip the row groups of others.
-    (lines.repartitionByRange("line_range", "member_group", "member_name")
-     .sortWithinPartitions("line_range", "member_group").write.mode("errorifexists").partitionBy("line_range")
-     .parquet(f"{path}/lines"))
+    lines.write.mode("errorifexists").partitionBy("line_range").parquet(f"{path}/lines")
+    stored = ledger.sparkSession.read.schema(lines.schema).parquet(f"{path}/lines")
     # Hash functions pass over NULLs, so it counts separately where they are.
     whole = [*ledger.columns, *[F.col(c).isNull() for c in ledger.columns]]
-    digests = lines.groupBy("line_range", "member_group").agg(
+    digests = stored.groupBy(*PLACE).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*whole).cast("decimal(38,0)")).alias("total"),
         F.bit_xor(F.xxhash64(F.lit("mixed"), *whole)).alias("mixed"))
     digests.coalesce(1).write.mode("errorifexists").parquet(f"{path}/digests")

@@ -44,6 +44,15 @@ def test_groups_without_differences_are_not_read(spark, sf001, scratch_dir):
         (member, 3, "missing", None)]
 
 
+def test_repeated_lines_are_stored_once_with_one_shuffle(spark, sf001, scratch_dir):
+    ledger = tables.account_lines(spark, sf001)
+    copies.store_copy(ledger.unionByName(ledger), f"{scratch_dir}/a")
+    stored = spark.read.parquet(f"{scratch_dir}/a/lines").select(ledger.columns)
+    assert stored.exceptAll(ledger.distinct()).isEmpty() and ledger.distinct().exceptAll(stored).isEmpty()
+    plan = copies.arranged_lines(ledger)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_changed_archives_replace_their_lines(spark, scratch_dir):
     def files(*members):
         rows = [(f"{a}!/{m}", a, m, datetime(2025, 1, 1), len(text), text.encode("latin-1")) for a, m, text in members]
