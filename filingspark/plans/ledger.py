@@ -8,7 +8,7 @@ which counts distinct registrations without a second pass over the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filingspark.functions import (MONEY_SUM, archive_quarter, archive_year, is_claims,
@@ -94,9 +94,17 @@ def parse_archive_periods(ledger: DataFrame) -> DataFrame:
 
 
 def duplicate_account_lines(ledger: DataFrame) -> DataFrame:
-    """Lines that arrived more than once, identical in all ten columns."""
-    return (ledger.groupBy(*LEDGER_COLUMNS).agg(F.count(F.lit(1)).alias("copias"))
-            .filter(F.col("copias") > 1)
+    """Lines that arrived more than once, identical in all ten columns.
+
+    Most lines are there once, so counting them before the shuffle would hold
+    nearly all that a task reads in memory and save nothing. They are sorted
+    after it instead, which can go to disk; line numbers first, as they differ most.
+    """
+    equal = Window.partitionBy("line_no", *[c for c in LEDGER_COLUMNS if c != "line_no"]).orderBy("line_no")
+    every = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (ledger.select(*LEDGER_COLUMNS)
+            .withColumns({"copias": F.count(F.lit(1)).over(every), "copy_no": F.row_number().over(equal)})
+            .filter("copias > 1 AND copy_no = 1")
             .select("member_name", "line_no", "reg_ans", "vl_saldo_final", "copias"))
 
 

@@ -76,3 +76,18 @@ def test_dedupe_shuffles_the_ledger_once(spark, sf001):
     raw = tables.read_table(spark, sf001, tables.ACCOUNT_LINES)
     text = ledger.dedupe_account_lines(raw)._jdf.queryExecution().sparkPlan().toString()
     assert text.count("Exchange") == 1 and "rangepartitioning" in text
+
+
+def test_repeats_are_counted_after_the_shuffle(spark, sf001):
+    from collections import Counter
+
+    from filingspark.plans import ledger
+    raw = tables.read_table(spark, sf001, tables.ACCOUNT_LINES)
+    twice = raw.unionByName(raw.filter("line_no % 3 = 0"))
+    found = ledger.duplicate_account_lines(twice)
+    expected = Counter((r.member_name, r.line_no, r.reg_ans, r.vl_saldo_final, n)
+                       for r, n in Counter(twice.collect()).items() if n > 1)
+    assert Counter(map(tuple, found.collect())) == expected
+    # Below the shuffle, an aggregate would keep nearly every line of a task in memory.
+    text = ledger.duplicate_account_lines(raw)._jdf.queryExecution().executedPlan().toString()
+    assert text.count("Exchange") == 1 and "Aggregate" not in text.split("Exchange")[1]
