@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from filingspark.functions import MONEY_SUM, is_claims, normalize_registration, parse_amount
-from filingspark.plans.ledger import LEDGER_COLUMNS
+from filingspark.plans.ledger import LEDGER_COLUMNS, dedupe_account_lines
 from filingspark.sources import members, tables
 from filingspark.streaming.commits import CommittedBatches, is_directory, stream_id
 
@@ -83,7 +83,7 @@ def ingest_account_lines(spark: SparkSession, source: str, target: str, checkpoi
         stream = stream_id(spark, checkpoint)
         if table.has(stream, batch_id):
             return
-        fresh = batch.select(*LEDGER_COLUMNS).distinct().persist()
+        fresh = dedupe_account_lines(batch).persist()
         archives = [r.archive_name for r in fresh.select("archive_name").distinct().collect()]
         first, last = fresh.agg(F.min("member_name"), F.max("member_name")).first()
         seen = existing().filter(

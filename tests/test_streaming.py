@@ -55,6 +55,22 @@ def test_ingest_survives_restart_and_late_repeats(spark, ledger_pieces, scratch_
     same_rows(result, ledger.dedupe_account_lines(lines))
 
 
+def test_batches_are_deduplicated_after_the_shuffle(spark, sf001, scratch_dir, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    persist = frame.persist
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return persist(df, *args)
+
+    monkeypatch.setattr(frame, "persist", noted)
+    source = tables.table_path(sf001, tables.ACCOUNT_LINES)
+    result = jobs.ingest_account_lines(spark, source, f"{scratch_dir}/table", f"{scratch_dir}/ckpt")
+    same_rows(result, ledger.dedupe_account_lines(tables.account_lines(spark, sf001)))
+    # Below the shuffle, an aggregate would keep nearly every line of a task in memory.
+    assert len(plans) == 1 and plans[0].count("Exchange") == 1 and "Aggregate" not in plans[0].split("Exchange")[1]
+
+
 def test_claims_totals_after_restart_equal_batch(spark, ledger_pieces, scratch_dir):
     lines, landing, pieces = ledger_pieces
     target, ckpt = os.path.join(scratch_dir, "totals"), os.path.join(scratch_dir, "ckpt2")
